@@ -1,0 +1,33 @@
+"""Where jobs put intermediate tables.
+
+Intermediate tables go under the shared folder named by the session's
+``spark.checkpoint.dir`` so that every executor can read them and a lost
+executor does not lose them.  A local session without that setting gets a
+fresh temporary folder; a cluster session without it is an error.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, setting one only for a local session without it."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="flightstats-ckpt-"))
+    return sc.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused folder path for one run's intermediate output."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
