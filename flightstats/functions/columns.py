@@ -87,9 +87,13 @@ def month_label(month: str | Column) -> Column:
 
 
 def clock_minutes(hhmm: str | Column) -> Column:
-    """Clock value ``hhmm`` in minutes after midnight: ``hhmm div 100 * 60 + hhmm mod 100``."""
+    """Clock value ``hhmm`` in minutes after midnight: ``hhmm div 100 * 60 + hhmm mod 100``.
+
+    ``div`` truncates toward zero and ``mod`` keeps the sign of ``hhmm``, as in SQL.
+    """
     t = col_of(hhmm)
-    return F.floor(t / 100) * 60 + (t - F.floor(t / 100) * 100)
+    hours = F.when(t >= 0, F.floor(t / 100)).otherwise(F.ceil(t / 100))
+    return hours * 60 + (t - hours * 100)
 
 
 def filled_cause(cause: str) -> Column:
