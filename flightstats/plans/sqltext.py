@@ -11,7 +11,11 @@ from __future__ import annotations
 
 def rnd(expr: str, scale: int) -> str:
     """SQL text rounding ``expr`` half away from zero on its decimal form."""
-    return f"round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,18)), {scale})::DOUBLE"
+    e = f"({expr})"
+    return (
+        f"CASE WHEN isnan({e}) OR isinf({e}) THEN {e} "
+        f"ELSE round(CAST(CAST({e} AS VARCHAR) AS DECIMAL(38,18)), {scale})::DOUBLE END"
+    )
 
 
 def valid_date(y: str = "YEAR", m: str = "MONTH", d: str = "DAY_OF_MONTH") -> str:
