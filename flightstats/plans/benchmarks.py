@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightstats.operators import runlog as ops
-from flightstats.plans.scratch import scratch_path
+from flightstats.sources.scratch import scratch_path
 from flightstats.plans.sqltext import rnd
 from flightstats.schema import RUN_STAGES
 from flightstats.sources.files import read_table, write_report

@@ -14,7 +14,7 @@ from flightstats.operators.deliveries import affected_report_months, landing_vs_
 from flightstats.operators.deliveries import refresh_monthly_report
 from flightstats.operators.reports import monthly_report_all_carriers
 from flightstats.plans.reports import MONTHLY_REPORT_ALL_CARRIERS_SQL
-from flightstats.plans.scratch import scratch_path
+from flightstats.sources.scratch import scratch_path
 from flightstats.schema import DELIVERY_FIELDS, STORED_COLUMNS
 from flightstats.sources.files import read_table
 from flightstats.sources.landing import bad_lines, header_check, parse_records
