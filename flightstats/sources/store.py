@@ -41,12 +41,26 @@ def write_store(df: DataFrame, store_path: str) -> None:
     df.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
 
 
-def replace_partitions(spark: SparkSession, new_rows: DataFrame, store_path: str, staging_path: str) -> None:
-    """Replace the store partitions present in ``new_rows`` with exactly those rows.
+def _partition_path(store_path: str, year, month) -> str:
+    def value(v):
+        return DEFAULT_PARTITION if v is None else str(v)
+
+    return f"{store_path.rstrip('/')}/YEAR={value(year)}/MONTH={value(month)}"
+
+
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def replace_partitions(
+    spark: SparkSession, new_rows: DataFrame, store_path: str, staging_path: str, touched: DataFrame | None = None
+) -> None:
+    """Replace store partitions with exactly the rows of ``new_rows``.
 
     ``new_rows`` must hold the complete new contents of every partition it
     touches.  It is staged first, because it is usually derived from the store
     itself; the staged copy, written by this call, is removed afterwards.
+    Partitions listed in ``touched`` (YEAR, MONTH) that receive no row are
+    overwritten with an empty file, so rows that left them do not linger.
     """
     new_rows.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging_path)
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging_path).select(*STORED_COLUMNS)
@@ -56,6 +70,13 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, store_path: str
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(store_path)
     )
+    if touched is not None:
+        written = staged.select(*PARTITION_COLUMNS).distinct()
+        cond = (touched["YEAR"].eqNullSafe(written["YEAR"])) & (touched["MONTH"].eqNullSafe(written["MONTH"]))
+        emptied = touched.join(written, cond, "left_anti").collect()
+        empty = staged.drop(*PARTITION_COLUMNS).limit(0)
+        for row in emptied:
+            empty.write.mode("overwrite").parquet(_partition_path(store_path, row["YEAR"], row["MONTH"]))
     _delete_own(spark, staging_path)
 
 
@@ -102,9 +123,14 @@ def ingest_landing(
         write_store(accepted_records(lines), store_path)
         return rejected
     stored = read_store(spark, store_path)
-    parts = _touched_partitions(stored, lines)
+    # The touched partitions are computed from the store as it stands, so they
+    # are written down before the store changes.
+    parts_path = f"{staging_path.rstrip('/')}_partitions"
+    _touched_partitions(stored, lines).write.mode("overwrite").parquet(parts_path)
+    parts = spark.read.parquet(parts_path)
     new_table = ingest_flights(stored, lines)
-    replace_partitions(spark, _in_partitions(new_table, parts), store_path, staging_path)
+    replace_partitions(spark, _in_partitions(new_table, parts), store_path, staging_path, parts)
+    _delete_own(spark, parts_path)
     return rejected
 
 
