@@ -43,13 +43,17 @@ def is_cancelled() -> Column:
 
 
 def is_operated() -> Column:
-    """``CANCELLED = 0``; diverted flights are operated, a NULL flag is not."""
-    return F.coalesce(F.col("CANCELLED") == 0, F.lit(False))
+    """``CANCELLED = 0``; diverted flights are operated.
+
+    A NULL flag makes the predicate NULL, which filters and ``when`` treat as
+    false; it is left as a plain comparison so Parquet scans can push it down.
+    """
+    return F.col("CANCELLED") == 0
 
 
 def is_completed() -> Column:
-    """``CANCELLED = 0 AND DIVERTED = 0``; a NULL flag fails."""
-    return F.coalesce((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0), F.lit(False))
+    """``CANCELLED = 0 AND DIVERTED = 0``; a NULL flag fails (as in ``is_operated``)."""
+    return (F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0)
 
 
 def is_on_time() -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flightstats.schema import FLIGHT_CSV_SCHEMA
@@ -49,7 +49,7 @@ def read_stored_flights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()) -> None:
     """Replace ``path`` with one headed CSV file holding the report, rows in ``order_by`` order.
 
     Only for reports, whose size is bounded by their groups: the single output
