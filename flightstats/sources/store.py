@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightstats.functions import file_month, null_safe_key_equal
 from flightstats.schema import NATURAL_KEY, STORED_COLUMNS, STORED_SCHEMA
+from flightstats.sources.files import read_flights
 from flightstats.sources.landing import accepted_months, accepted_records, header_check
 
 PARTITION_COLUMNS = ["YEAR", "MONTH"]
@@ -51,6 +52,23 @@ def _partition_path(store_path: str, year, month) -> str:
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def load_delivery_folder(spark: SparkSession, src: str, store_path: str) -> None:
+    """Replace the store with every ``*.csv`` delivery file in ``src``; a rerun gives the same table.
+
+    Headers are checked against the 27 columns (a file with reordered columns
+    fails the load instead of being stored under the wrong names).  Each row
+    keeps the name of its file and the file's modification time as its landing
+    time.
+    """
+    raw = read_flights(spark, f"{src.rstrip('/')}/*.csv", check_header=True)
+    rows = raw.select(
+        "*",
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    write_store(rows, store_path)
+
+
 def replace_partitions(
     spark: SparkSession, new_rows: DataFrame, store_path: str, staging_path: str, touched: DataFrame | None = None
 ) -> None:

@@ -165,3 +165,20 @@ def test_upsert_keeps_absent_flights(spark, scratch, small_tables):
     months = [r[0] for r in landing.accepted_months(lines).collect()]
     stored_other = flights.filter(~F.substring("source_file", 1, 6).isin(months)).count()
     assert merged.count() >= stored_other
+
+
+def test_load_delivery_folder_round_trip(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    _write_csv(os.path.join(folder, "202501_T_ONTIME_REPORTING.csv"), HEADER, [_record(month=1), _record(month=1)])
+    _write_csv(os.path.join(folder, "202502_T_ONTIME_REPORTING.csv"), HEADER, [_record(month=2, carrier="DL")])
+    path = os.path.join(scratch, "store")
+    store.load_delivery_folder(spark, folder, path)
+    first = store.read_store(spark, path)
+    assert first.columns == STORED_COLUMNS
+    rows = sorted((r["MONTH"], r["OP_UNIQUE_CARRIER"], r["source_file"]) for r in first.collect())
+    assert rows == [(1, "AA", "202501_T_ONTIME_REPORTING.csv")] * 2 + [(2, "DL", "202502_T_ONTIME_REPORTING.csv")]
+    assert sorted(p for p in os.listdir(path) if not p.startswith(".")) == ["YEAR=2025", "_SUCCESS"]
+    first_rows = first.collect()
+    store.load_delivery_folder(spark, folder, path)
+    assert_same_rows(store.read_store(spark, path).collect(), first_rows)
