@@ -165,7 +165,9 @@ def worst_delays_top5(df: DataFrame, k: int = 5) -> DataFrame:
         ),
         F.lit(0),
     )
-    kept = values.withColumn("delay_rank", (greater + 1).cast("int")).filter(F.col("delay_rank") <= k)
+    # At most k distinct delay values per carrier survive, so the kept table is
+    # bounded by k times the number of carriers and is broadcast to the flights.
+    kept = F.broadcast(values.withColumn("delay_rank", (greater + 1).cast("int")).filter(F.col("delay_rank") <= k))
     joined = flights.join(
         kept,
         (flights["OP_UNIQUE_CARRIER"] == kept["carrier"]) & (flights["ARR_DELAY"] == kept["delay"]),

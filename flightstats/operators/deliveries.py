@@ -46,7 +46,7 @@ def landing_vs_store_diff(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def affected_report_months(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Report months (MONTH values) whose rows an ingest of ``lines`` removes or adds."""
-    months = accepted_months(lines)
+    months = F.broadcast(accepted_months(lines))  # one row per delivered month
     leaving = stored.join(months, file_month(stored["source_file"]) == months["file_month"], "left_semi")
     return (
         leaving.select("MONTH")
@@ -63,7 +63,7 @@ def refresh_monthly_report(report: DataFrame, store_after: DataFrame, months: Da
     MONTH, which prunes a store partitioned by month); other report rows are
     kept as stored.
     """
-    m = months.select(F.col("MONTH").alias("_month"))
+    m = F.broadcast(months.select(F.col("MONTH").alias("_month")))  # at most twelve month numbers
     keep = report.join(m, report["month"] == m["_month"], "left_anti")
     fresh = monthly_report_all_carriers(store_after.join(m, store_after["MONTH"] == m["_month"], "left_semi"))
     return keep.unionByName(fresh)

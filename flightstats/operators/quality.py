@@ -168,9 +168,11 @@ def clock_consistency(df: DataFrame) -> DataFrame:
 
 def referential_check(df: DataFrame, airports: DataFrame, carriers: DataFrame, reasons: DataFrame) -> DataFrame:
     """Per delivery file: rows with a missing airport, an unknown airport, carrier or cancellation code."""
-    known_airport = airports.select(F.col("airport_id").alias("k_airport")).distinct()
-    known_carrier = carriers.select(F.col("carrier_code").alias("k_carrier")).distinct()
-    known_code = reasons.select(F.col("cancellation_code").alias("k_code")).distinct()
+    # Lookup tables: one row per airport, carrier or cancellation code -- dimension
+    # tables whose size does not grow with the flights -- broadcast to the flight rows.
+    known_airport = F.broadcast(airports.select(F.col("airport_id").alias("k_airport")).distinct())
+    known_carrier = F.broadcast(carriers.select(F.col("carrier_code").alias("k_carrier")).distinct())
+    known_code = F.broadcast(reasons.select(F.col("cancellation_code").alias("k_code")).distinct())
     o = known_airport.select(F.col("k_airport").alias("k_origin"))
     d = known_airport.select(F.col("k_airport").alias("k_dest"))
     tagged = (

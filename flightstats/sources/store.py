@@ -105,21 +105,22 @@ def ingest_flights(stored: DataFrame, lines: DataFrame) -> DataFrame:
     accepted landing file is replaced by the records of the accepted files;
     rows of other months stay.  Repeated lines and repeated rows stay.
     """
-    months = accepted_months(lines)
+    months = F.broadcast(accepted_months(lines))  # one row per delivered month
     kept = stored.join(months, file_month(stored["source_file"]) == months["file_month"], "left_anti")
     return kept.select(*STORED_COLUMNS).unionByName(accepted_records(lines))
 
 
 def _touched_partitions(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """(YEAR, MONTH) partitions holding rows of delivered months, or receiving new records."""
-    months = accepted_months(lines)
+    months = F.broadcast(accepted_months(lines))  # one row per delivered month
     leaving = stored.join(months, file_month(stored["source_file"]) == months["file_month"], "left_semi")
     arriving = accepted_records(lines)
     return leaving.select(*PARTITION_COLUMNS).unionByName(arriving.select(*PARTITION_COLUMNS)).distinct()
 
 
 def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
-    p = parts.select(F.col("YEAR").alias("_y"), F.col("MONTH").alias("_m"))
+    # One row per (YEAR, MONTH) partition: bounded by the months in the store.
+    p = F.broadcast(parts.select(F.col("YEAR").alias("_y"), F.col("MONTH").alias("_m")))
     cond = df["YEAR"].eqNullSafe(p["_y"]) & df["MONTH"].eqNullSafe(p["_m"])
     return df.join(p, cond, "left_semi")
 
