@@ -5,9 +5,9 @@ A run log holds one row per timed stage of one attempt of a report job:
 (run_id, query).  Exact repeated rows count once; each job's first attempt is a
 warm-up and is dropped, the rest are numbered from 1 as ``iteration``.
 
-Windows here partition by job, which holds a handful of attempts, and every
-aggregate is keyed by job or by (config, query); nothing gathers the whole log
-into one task.
+The only window runs over distinct (job, attempt) pairs, one row per attempt,
+and every aggregate is keyed by job or by (config, query) with map-side
+combining; nothing gathers a job's logged rows or the whole log into one task.
 """
 
 from __future__ import annotations
@@ -27,15 +27,20 @@ LOG_COLUMNS = ["run_id", "config", "query", "attempt", "stage", "seconds", "logg
 def drop_warmup(log: DataFrame, warmup: int = 1) -> DataFrame:
     """Distinct stage rows of measured attempts, numbered from 1 per job as ``iteration``.
 
-    Keeps ``config`` for the callers that split by it.
+    Attempts are numbered on the table of distinct (job, attempt) pairs, so the
+    window holds one row per attempt whatever the number of logged rows, and
+    the numbers are joined back to the distinct log rows.  Keeps ``config``.
     """
+    rows = log.select(*LOG_COLUMNS).distinct()
     order = F.dense_rank().over(Window.partitionBy(*JOB).orderBy("attempt"))
-    return (
-        log.select(*LOG_COLUMNS)
+    numbered = (
+        rows.select(*JOB, "attempt")
         .distinct()
         .withColumn("iteration", (order - warmup).cast("int"))
         .filter(F.col("iteration") >= 1)
-        .select("run_id", "config", "query", "iteration", "attempt", "stage", "seconds")
+    )
+    return rows.join(numbered, [*JOB, "attempt"]).select(
+        "run_id", "config", "query", "iteration", "attempt", "stage", "seconds"
     )
 
 

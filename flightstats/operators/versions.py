@@ -3,10 +3,10 @@ what changed between the first and the latest delivery.
 
 A flight's natural key is (YEAR, MONTH, DAY_OF_MONTH, OP_UNIQUE_CARRIER,
 OP_CARRIER_FL_NUM, ORIGIN_AIRPORT_ID), NULL matching NULL and text compared as
-written.  Both operators partition the rows by that key once; the later
-per-row de-duplication and per-key aggregation reuse the same partitioning
-(a hash partitioning on the key also clusters every superset of it), so each
-plan has a single shuffle of the flight rows.
+written.  Exact copies are collapsed first by a combining ``distinct`` (each
+task sends one row per distinct row), so a row delivered many times never
+lands whole in one task; the distinct rows are then partitioned by the key
+once, and the per-key aggregation after the window reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ def latest_flight_versions(df: DataFrame) -> DataFrame:
     newest = F.max("landed_at").over(Window.partitionBy(*NATURAL_KEY))
     return (
         df.select(*STORED_COLUMNS)
+        .distinct()
         .withColumn("_newest", newest)
         .filter(F.col("landed_at") == F.col("_newest"))
         .drop("_newest")
-        .distinct()
     )
 
 
@@ -41,9 +41,9 @@ def revision_changes(df: DataFrame) -> DataFrame:
         keyed = keyed.filter(F.col(k).isNotNull())
     w = Window.partitionBy(*NATURAL_KEY)
     rows = (
-        keyed.withColumn("_first", F.min("landed_at").over(w))
+        keyed.distinct()
+        .withColumn("_first", F.min("landed_at").over(w))
         .withColumn("_last", F.max("landed_at").over(w))
-        .distinct()
     )
     at_first = F.col("landed_at") == F.col("_first")
     at_last = F.col("landed_at") == F.col("_last")

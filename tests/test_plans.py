@@ -28,9 +28,11 @@ def test_carrier_ranking_uses_bounded_top_k(spark, small_tables):
     assert "PushedFilters: [IsNotNull(CANCELLED), IsNotNull(DIVERTED), EqualTo(CANCELLED,0.0), EqualTo(DIVERTED,0.0)]" in plan
 
 
-def test_latest_versions_shuffles_flights_once(spark, small_tables):
+def test_latest_versions_collapse_copies_before_keying(spark, small_tables):
     df = quality.latest_flight_versions(spark, small_tables)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    # The window partitions by the natural key; the distinct after it reuses that partitioning.
-    assert plan.count("Exchange hashpartitioning") == 1
+    # A combining distinct (partial aggregate before its shuffle) runs below the window.
+    assert plan.count("Exchange hashpartitioning") == 2
+    window_at = plan.index("Window")
+    assert "HashAggregate" in plan[window_at:]
