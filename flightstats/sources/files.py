@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from flightstats.schema import FLIGHT_CSV_SCHEMA
@@ -62,22 +63,9 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
-def _part_files(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [
-        st.getPath().toString()
-        for st in fs.listStatus(hpath)
-        if st.getPath().getName().startswith("part-")
-    ]
-
-
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reload a written report from all of its part files; fail when there is none."""
-    parts = _part_files(spark, path)
-    if not parts:
-        raise FileNotFoundError(f"no part file in report folder {path}")
-    return spark.read.csv(parts, schema=schema, header=True, enforceSchema=True)
+    try:
+        return spark.read.csv(f"{path.rstrip('/')}/part-*", schema=schema, header=True, enforceSchema=True)
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no part file in report folder {path}") from err

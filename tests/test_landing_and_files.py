@@ -113,6 +113,19 @@ def test_read_flights_csv_cases(spark, scratch):
     assert sorted(r[0] for r in by_dir.select("MONTH").collect()) == [1, 2, 2, 5]
 
 
+def test_read_flights_permissive_fields(spark, scratch):
+    path = os.path.join(scratch, "odd.csv")
+    # Made-up delivery lines: a decimal in an int column, text and NaN in double columns,
+    # a short line and a line with extra fields.
+    _write_csv(path, HEADER, [_record(month="1.00"), _record(dep="oops", arr="NaN"), "2025,3,1,AA", _record() + ",x,y"])
+    rows = files.read_flights(spark, path).collect()
+    assert len(rows) == 4
+    assert rows[0]["MONTH"] is None and rows[0]["OP_UNIQUE_CARRIER"] == "AA"
+    assert rows[1]["DEP_DELAY"] is None and rows[1]["ARR_DELAY"] != rows[1]["ARR_DELAY"]
+    assert rows[2]["MONTH"] == 3 and rows[2]["OP_CARRIER_FL_NUM"] is None
+    assert rows[3]["LATE_AIRCRAFT_DELAY"] is None and rows[3]["DEP_DELAY"] == 5.0
+
+
 def test_read_flights_checks_header_on_request(spark, scratch):
     swapped = HEADER.replace("DEP_DELAY", "TMP").replace("ARR_DELAY", "DEP_DELAY").replace("TMP", "ARR_DELAY")
     path = os.path.join(scratch, "swapped.csv")
