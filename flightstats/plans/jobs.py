@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightstats.operators.deliveries import affected_report_months, refresh_monthly_report
 from flightstats.operators.ranking import carrier_ranking, worst_first
 from flightstats.operators.reports import monthly_report
 from flightstats.operators.runlog import run_table, stage_summary
@@ -54,6 +55,23 @@ def run_stage_summary(spark: SparkSession, input_path: str, output_path: str) ->
     write_report(stage_summary(log), f"{output_path.rstrip('/')}/summary", ("run_id", "query", "stage"))
 
 
+def refresh_report_after_ingest(
+    spark: SparkSession, lines: DataFrame, store_path: str, report_path: str, staging_root: str
+) -> None:
+    """Ingest ``lines`` into the store and rewrite only the affected months of the stored report.
+
+    The affected months are computed from the store before it changes and
+    written down first; the updated report is staged before it replaces the old one.
+    """
+    root = staging_root.rstrip("/")
+    affected_report_months(read_store(spark, store_path), lines).write.mode("overwrite").parquet(f"{root}/months")
+    ingest_landing(spark, lines, store_path, f"{root}/store-staging")
+    months = spark.read.parquet(f"{root}/months")
+    updated = refresh_monthly_report(spark.read.parquet(report_path), read_store(spark, store_path), months)
+    updated.write.mode("overwrite").parquet(f"{root}/report")
+    spark.read.parquet(f"{root}/report").write.mode("overwrite").parquet(report_path)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="flightstats")
     sub = parser.add_subparsers(dest="job", required=True)

@@ -1,9 +1,8 @@
-"""Landing-zone jobs read from a folder of tables: header checks, parsing, quarantine,
-ingest, upsert, comparison with the store and the incremental report.
+"""Landing-zone queries read from a folder of tables: header checks, parsing, quarantine,
+the table after an ingest or upsert, comparison with the store and the incremental report.
 
-Jobs that maintain a store run against a store built under the session's
-checkpoint folder from the given ``flights`` table, so the query exercises the
-same write path a scheduled load uses, then return what was written.
+The write paths that apply these results to a stored table live in
+``flightstats.sources.store`` and ``flightstats.plans.jobs``.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from flightstats.sources.scratch import scratch_path
 from flightstats.schema import DELIVERY_FIELDS, STORED_COLUMNS
 from flightstats.sources.files import read_table
 from flightstats.sources.landing import bad_lines, header_check, parse_records
-from flightstats.sources.store import ingest_landing, read_store, upsert_landing, write_store
+from flightstats.sources.store import ingest_flights as ingest_op
+from flightstats.sources.store import upsert_by_flight as upsert_op
 
 _EXPECTED = "[" + ", ".join(f"'{n}'" for n, _ in DELIVERY_FIELDS) + "]"
 _UNQUOTE = "regexp_replace({x}, '^\"(.*)\"$', '\\1')"
@@ -173,24 +173,21 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _scratch_store(spark: SparkSession, tables_dir: str, label: str) -> str:
-    store = scratch_path(spark, label)
-    write_store(read_table(spark, tables_dir, "flights"), store)
-    return store
-
-
 def ingest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table after loading the landing files, replacing every delivered month."""
-    store = _scratch_store(spark, tables_dir, "store")
-    ingest_landing(spark, _lines(spark, tables_dir), store, scratch_path(spark, "staging"))
-    return read_store(spark, store)
+    """The stored table as a landing ingest leaves it: delivered months replaced.
+
+    The load itself (header validation, staged partition replacement, rejected
+    files set aside) is ``flightstats.sources.store.ingest_landing``.
+    """
+    return ingest_op(read_table(spark, tables_dir, "flights"), _lines(spark, tables_dir))
 
 
 def upsert_landing_by_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table after merging accepted landing records by flight natural key."""
-    store = _scratch_store(spark, tables_dir, "store")
-    upsert_landing(spark, _lines(spark, tables_dir), store, scratch_path(spark, "staging"))
-    return read_store(spark, store)
+    """The stored table as an upsert of the accepted landing records by flight key leaves it.
+
+    The write path is ``flightstats.sources.store.upsert_landing``.
+    """
+    return upsert_op(read_table(spark, tables_dir, "flights"), _lines(spark, tables_dir))
 
 
 def landing_vs_store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,26 +196,15 @@ def landing_vs_store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The all-carrier monthly report kept current across a landing ingest.
+    """The all-carrier monthly report after a landing ingest, recomputing only affected months.
 
-    The report as it stood is stored first; the ingest then runs, and only the
-    report rows of months whose rows the ingest removed or added are recomputed
-    and written back.
+    Report rows of months whose flights the ingest neither removes nor adds are
+    kept from the report as it stood; the affected months are recomputed from
+    the table after the ingest.  The job that does this against a stored report
+    and store is ``flightstats.plans.jobs.refresh_report_after_ingest``.
     """
-    store = _scratch_store(spark, tables_dir, "store")
-    report_path = scratch_path(spark, "report")
-    monthly_report_all_carriers(read_store(spark, store)).write.mode("overwrite").parquet(report_path)
-    refresh_report_after_ingest(spark, _lines(spark, tables_dir), store, report_path)
-    return spark.read.parquet(report_path)
-
-
-def refresh_report_after_ingest(spark: SparkSession, lines: DataFrame, store_path: str, report_path: str) -> None:
-    """Ingest ``lines`` into the store and rewrite only the affected months of the stored report."""
-    months_path = scratch_path(spark, "affected-months")
-    affected_report_months(read_store(spark, store_path), lines).write.parquet(months_path)
-    ingest_landing(spark, lines, store_path, scratch_path(spark, "staging"))
-    months = spark.read.parquet(months_path)
-    updated = refresh_monthly_report(spark.read.parquet(report_path), read_store(spark, store_path), months)
-    staged = scratch_path(spark, "report-staging")
-    updated.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(report_path)
+    flights = read_table(spark, tables_dir, "flights")
+    lines = _lines(spark, tables_dir)
+    return refresh_monthly_report(
+        monthly_report_all_carriers(flights), ingest_op(flights, lines), affected_report_months(flights, lines)
+    )

@@ -195,3 +195,21 @@ def test_load_delivery_folder_round_trip(spark, scratch):
     first_rows = first.collect()
     store.load_delivery_folder(spark, folder, path)
     assert_same_rows(store.read_store(spark, path).collect(), first_rows)
+
+
+def test_report_refresh_rewrites_only_affected_months(spark, scratch, small_tables):
+    from flightstats.operators.reports import monthly_report_all_carriers
+    from flightstats.plans import jobs
+    from flightstats.plans.landing import incremental_monthly_report
+
+    flights = files.read_table(spark, small_tables, "flights")
+    lines = files.read_table(spark, small_tables, "landing_lines")
+    path, report = os.path.join(scratch, "store"), os.path.join(scratch, "report")
+    store.write_store(flights, path)
+    monthly_report_all_carriers(store.read_store(spark, path)).write.parquet(report)
+    jobs.refresh_report_after_ingest(spark, lines, path, report, os.path.join(scratch, "refresh1"))
+    once = spark.read.parquet(report).collect()
+    assert_same_rows(once, incremental_monthly_report(spark, small_tables).collect())
+    assert_same_rows(once, monthly_report_all_carriers(store.read_store(spark, path)).collect())
+    jobs.refresh_report_after_ingest(spark, lines, path, report, os.path.join(scratch, "refresh2"))
+    assert_same_rows(spark.read.parquet(report).collect(), once)
