@@ -2,7 +2,7 @@
 
 The delivery files carry 27 columns in a fixed order; the stored table adds the
 name of the delivery file and the time it landed.  Columns bind by position in
-the CSV loaders, so the order below is part of the data contract.
+the CSV loaders, so the order below is part of the file format.
 """
 
 from __future__ import annotations
