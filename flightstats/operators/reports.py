@@ -27,16 +27,19 @@ MONTHLY_COLUMNS = [
 ]
 
 
-def monthly_report(df: DataFrame, carriers: Iterable[str] = DEFAULT_CARRIERS) -> DataFrame:
+def monthly_report(df: DataFrame, carriers: Iterable[str] = DEFAULT_CARRIERS, ordered: bool = True) -> DataFrame:
     """Per (month, airline) for the listed carriers: departure-delay stats and cancellation rate.
 
     Years merge (both Januaries form one group).  Delay statistics cover rows
     with ``CANCELLED = 0`` (diverted flights included); the rate divides the sum
     of ``CANCELLED`` by all the group's rows.  A group with no operated row, or
-    with a NULL month, is absent.  Rows come ordered by month, then airline.
+    with a NULL month, is absent.  Rows come ordered by month, then airline,
+    unless ``ordered`` is false (a writer that sorts its single output file
+    itself saves the global sort).
     """
     grouped = departure_report(for_carriers(df, carriers), ("MONTH", "OP_UNIQUE_CARRIER"))
-    return sort_report(report_columns(grouped, MONTHLY_COLUMNS), ("month", "airline"))
+    report = report_columns(grouped, MONTHLY_COLUMNS)
+    return sort_report(report, ("month", "airline")) if ordered else report
 
 
 def monthly_report_all_carriers(df: DataFrame) -> DataFrame:

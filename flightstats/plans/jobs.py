@@ -37,7 +37,8 @@ def run_monthly_report(
     spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet", carriers: Sequence[str] = ("AA", "DL")
 ) -> None:
     """Write the monthly report of ``carriers`` as one headed CSV, ordered by month and airline."""
-    write_report(monthly_report(read_input(spark, input_path, fmt), carriers), output_path, ("month", "airline"))
+    report = monthly_report(read_input(spark, input_path, fmt), carriers, ordered=False)
+    write_report(report, output_path, ("month", "airline"))
 
 
 def run_carrier_ranking(

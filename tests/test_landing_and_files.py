@@ -213,3 +213,23 @@ def test_report_refresh_rewrites_only_affected_months(spark, scratch, small_tabl
     assert_same_rows(once, monthly_report_all_carriers(store.read_store(spark, path)).collect())
     jobs.refresh_report_after_ingest(spark, lines, path, report, os.path.join(scratch, "refresh2"))
     assert_same_rows(spark.read.parquet(report).collect(), once)
+
+
+def test_report_jobs_write_one_ordered_csv(spark, scratch, small_tables):
+    from flightstats.operators.ranking import carrier_ranking
+    from flightstats.operators.reports import monthly_report
+    from flightstats.plans import jobs
+    from flightstats.schema import CARRIER_RANKING_SCHEMA
+
+    flights_path = os.path.join(small_tables, "flights.parquet")
+    q1, q2 = os.path.join(scratch, "q1"), os.path.join(scratch, "q2")
+    jobs.run_monthly_report(spark, flights_path, q1)
+    jobs.run_carrier_ranking(spark, flights_path, q2, min_flights=100)
+    for folder in (q1, q2):
+        assert len([p for p in os.listdir(folder) if p.startswith("part-")]) == 1
+    flights = spark.read.parquet(flights_path)
+    got1 = [tuple(r) for r in files.read_report(spark, q1, MONTHLY_REPORT_SCHEMA).collect()]
+    assert got1 == [tuple(r) for r in monthly_report(flights).collect()]
+    assert got1 == sorted(got1, key=lambda r: (r[0], r[1]))
+    got2 = [tuple(r) for r in files.read_report(spark, q2, CARRIER_RANKING_SCHEMA).collect()]
+    assert got2 == [tuple(r) for r in carrier_ranking(flights, min_flights=100).collect()]
