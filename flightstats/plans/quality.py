@@ -9,6 +9,8 @@ from flightstats.operators import versions
 from flightstats.plans.sqltext import valid_date
 from flightstats.schema import CAUSE_COLUMNS, DELIVERY_COLUMNS, STORED_COLUMNS
 from flightstats.sources.files import read_table
+from flightstats.sources.scratch import scratch_path
+from flightstats.sources.store import read_store
 
 _ALL = ", ".join(STORED_COLUMNS)
 _KEY = "YEAR, MONTH, DAY_OF_MONTH, OP_UNIQUE_CARRIER, OP_CARRIER_FL_NUM, ORIGIN_AIRPORT_ID"
@@ -197,9 +199,16 @@ def carrier_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.carrier_code_variants(_flights(spark, tables_dir), read_table(spark, tables_dir, "carriers"))
 
 
+def write_latest_versions(flights: DataFrame, out_path: str) -> None:
+    """Write the current-version table (latest delivered version of each flight), partitioned like the store."""
+    versions.latest_flight_versions(flights).write.mode("overwrite").partitionBy("YEAR", "MONTH").parquet(out_path)
+
+
 def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest delivered version of each flight by natural key."""
-    return versions.latest_flight_versions(_flights(spark, tables_dir))
+    """The latest delivered version of each flight by natural key, as written to the current-version table."""
+    out = scratch_path(spark, "current-versions")
+    write_latest_versions(_flights(spark, tables_dir), out)
+    return read_store(spark, out)
 
 
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

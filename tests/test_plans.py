@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from flightstats.plans import ranking, reports, quality
+from flightstats.operators import versions
+from flightstats.plans import ranking, reports
+from flightstats.sources.files import read_table
 
 
 def _plan(df) -> str:
@@ -29,7 +31,7 @@ def test_carrier_ranking_uses_bounded_top_k(spark, small_tables):
 
 
 def test_latest_versions_collapse_copies_before_keying(spark, small_tables):
-    df = quality.latest_flight_versions(spark, small_tables)
+    df = versions.latest_flight_versions(read_table(spark, small_tables, "flights"))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     # A combining distinct (partial aggregate before its shuffle) runs below the window.
