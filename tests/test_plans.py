@@ -38,3 +38,25 @@ def test_latest_versions_collapse_copies_before_keying(spark, small_tables):
     assert plan.count("Exchange hashpartitioning") == 2
     window_at = plan.index("Window")
     assert "HashAggregate" in plan[window_at:]
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_landing_lines_are_not_shuffled_by_file(spark, small_tables):
+    from flightstats.sources import landing
+
+    lines = read_table(spark, small_tables, "landing_lines")
+    for df in (landing.accepted_records(lines), landing.bad_lines(lines)):
+        plan = _final_plan(df)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_bounded_sides_are_broadcast(spark, small_tables):
+    from flightstats.plans import calendar, quality
+
+    for df in (calendar.worst_delays_top5(spark, small_tables), quality.referential_check(spark, small_tables)):
+        plan = _final_plan(df)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
