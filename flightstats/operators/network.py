@@ -61,14 +61,16 @@ def pagerank(
     ranks = _checkpointed(nodes.select("node", "dangling", F.lit(1.0 / n).alias("r")))
     dangling_mass = ranks.filter("dangling").agg(F.sum("r")).first()[0] or 0.0
     for _ in range(max_iter):
+        # Rank and contribution vectors hold one row per airport: broadcast them, so an
+        # iteration shuffles only the per-destination sums.
         contrib = (
-            transitions.join(ranks.select(F.col("node").alias("src"), "r"), "src")
+            transitions.join(F.broadcast(ranks.select(F.col("node").alias("src"), "r")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = _checkpointed(
-            ranks.join(contrib, "node", "left").select(
+            ranks.join(F.broadcast(contrib), "node", "left").select(
                 "node",
                 "dangling",
                 (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r"),
