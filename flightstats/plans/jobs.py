@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +65,12 @@ def refresh_report_after_ingest(
     The affected months are computed from the store before it changes and
     written down first; the updated report is staged before it replaces the old one.
     """
-    root = staging_root.rstrip("/")
-    affected_report_months(read_store(spark, store_path), lines).write.mode("overwrite").parquet(f"{root}/months")
-    ingest_landing(spark, lines, store_path, f"{root}/store-staging")
+    root = f"{staging_root.rstrip('/')}/refresh-{uuid.uuid4().hex}"
+    affected_report_months(read_store(spark, store_path), lines).write.parquet(f"{root}/months")
+    ingest_landing(spark, lines, store_path, root)
     months = spark.read.parquet(f"{root}/months")
     updated = refresh_monthly_report(spark.read.parquet(report_path), read_store(spark, store_path), months)
-    updated.write.mode("overwrite").parquet(f"{root}/report")
+    updated.write.parquet(f"{root}/report")
     spark.read.parquet(f"{root}/report").write.mode("overwrite").parquet(report_path)
 
 

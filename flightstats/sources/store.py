@@ -8,6 +8,8 @@ and overwritten by the same job and a failed load leaves it unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,13 @@ def store_exists(spark: SparkSession, store_path: str) -> bool:
     return fs.exists(p)
 
 
+def _work_folder(staging_root: str, label: str) -> str:
+    """A new, uniquely named folder under ``staging_root`` for one call's intermediate data."""
+    return f"{staging_root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a work folder this module created in the same call (never a caller's path)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
@@ -70,17 +78,19 @@ def load_delivery_folder(spark: SparkSession, src: str, store_path: str) -> None
 
 
 def replace_partitions(
-    spark: SparkSession, new_rows: DataFrame, store_path: str, staging_path: str, touched: DataFrame | None = None
+    spark: SparkSession, new_rows: DataFrame, store_path: str, staging_root: str, touched: DataFrame | None = None
 ) -> None:
     """Replace store partitions with exactly the rows of ``new_rows``.
 
     ``new_rows`` must hold the complete new contents of every partition it
-    touches.  It is staged first, because it is usually derived from the store
-    itself; the staged copy, written by this call, is removed afterwards.
-    Partitions listed in ``touched`` (YEAR, MONTH) that receive no row are
-    overwritten with an empty file, so rows that left them do not linger.
+    touches.  It is staged first, in a new folder under ``staging_root``,
+    because it is usually derived from the store itself; that folder is
+    removed afterwards.  Partitions listed in ``touched`` (YEAR, MONTH) that
+    receive no row are overwritten with an empty file, so rows that left them
+    do not linger.
     """
-    new_rows.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging_path)
+    staging_path = _work_folder(staging_root, "rows")
+    new_rows.select(*STORED_COLUMNS).write.parquet(staging_path)
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging_path).select(*STORED_COLUMNS)
     (
         staged.write.mode("overwrite")
@@ -126,7 +136,7 @@ def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def ingest_landing(
-    spark: SparkSession, lines: DataFrame, store_path: str, staging_path: str, rejected_path: str | None = None
+    spark: SparkSession, lines: DataFrame, store_path: str, staging_root: str, rejected_path: str | None = None
 ) -> DataFrame:
     """Load accepted landing files into the store, replacing every month they deliver.
 
@@ -144,11 +154,11 @@ def ingest_landing(
     stored = read_store(spark, store_path)
     # The touched partitions are computed from the store as it stands, so they
     # are written down before the store changes.
-    parts_path = f"{staging_path.rstrip('/')}_partitions"
-    _touched_partitions(stored, lines).write.mode("overwrite").parquet(parts_path)
+    parts_path = _work_folder(staging_root, "partitions")
+    _touched_partitions(stored, lines).write.parquet(parts_path)
     parts = spark.read.parquet(parts_path)
     new_table = ingest_flights(stored, lines)
-    replace_partitions(spark, _in_partitions(new_table, parts), store_path, staging_path, parts)
+    replace_partitions(spark, _in_partitions(new_table, parts), store_path, staging_root, parts)
     _delete_own(spark, parts_path)
     return rejected
 
@@ -167,7 +177,7 @@ def upsert_by_flight(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return kept.select(*STORED_COLUMNS).unionByName(records)
 
 
-def upsert_landing(spark: SparkSession, lines: DataFrame, store_path: str, staging_path: str) -> DataFrame:
+def upsert_landing(spark: SparkSession, lines: DataFrame, store_path: str, staging_root: str) -> DataFrame:
     """Upsert accepted landing records into the store, rewriting only the partitions of their keys.
 
     Returns the rejected files' header check.
@@ -179,5 +189,5 @@ def upsert_landing(spark: SparkSession, lines: DataFrame, store_path: str, stagi
     stored = read_store(spark, store_path)
     parts = accepted_records(lines).select(*PARTITION_COLUMNS).distinct()
     merged = upsert_by_flight(stored, lines)
-    replace_partitions(spark, _in_partitions(merged, parts), store_path, staging_path)
+    replace_partitions(spark, _in_partitions(merged, parts), store_path, staging_root)
     return rejected
