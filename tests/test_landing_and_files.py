@@ -233,3 +233,12 @@ def test_report_jobs_write_one_ordered_csv(spark, scratch, small_tables):
     assert got1 == sorted(got1, key=lambda r: (r[0], r[1]))
     got2 = [tuple(r) for r in files.read_report(spark, q2, CARRIER_RANKING_SCHEMA).collect()]
     assert got2 == [tuple(r) for r in carrier_ranking(flights, min_flights=100).collect()]
+
+
+def test_load_delivery_folder_refuses_reordered_header(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    swapped = HEADER.replace("DEP_DELAY", "TMP").replace("ARR_DELAY", "DEP_DELAY").replace("TMP", "ARR_DELAY")
+    _write_csv(os.path.join(folder, "202503_T_ONTIME_REPORTING.csv"), swapped, [_record(month=3)])
+    with pytest.raises(Exception):
+        store.load_delivery_folder(spark, folder, os.path.join(scratch, "store"))
