@@ -1,9 +1,11 @@
 """The stored flight table: Parquet partitioned by YEAR and MONTH.
 
 Loads into the store rewrite only the partitions they touch.  New contents of
-those partitions are first staged under the session's checkpoint folder and
-then swapped in with a dynamic partition overwrite, so the store is never read
-and overwritten by the same job and a failed load leaves it unchanged.
+those partitions are first staged in a work folder under the caller's staging
+root (on a cluster, a shared folder such as one under ``spark.checkpoint.dir``)
+and then swapped in with a dynamic partition overwrite, so the store is never
+read and overwritten by the same job.  Loads are repeatable: running the same
+load again, also after a failure, leaves the same store.
 """
 
 from __future__ import annotations
