@@ -95,3 +95,13 @@ def test_cancellation_risk_scores_upcoming_flights(spark, small_tables):
     assert all(0.0 <= r["cancel_probability"] <= 1.0 for r in rows)
     keys = [(r["year"], r["month"], r["day_of_month"], r["carrier"], r["fl_num"], r["origin_airport_id"]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_cancellation_model_held_out(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    examples = models.cancellation_examples(read_table(spark, tables, "flights"), read_table(spark, tables, "airports"))
+    train, test = models.time_split(examples, 90)
+    metrics = models.evaluate_classifier(models.fit_classifier(train), test)
+    assert metrics["test_rows"] > 0
+    assert metrics["auc_roc"] > 0.5
+    assert abs(metrics["mean_probability"] - metrics["base_rate"]) < 0.05
