@@ -12,7 +12,7 @@ rank mass) come back to the driver between iterations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flightstats.functions import is_completed, is_operated
@@ -24,6 +24,13 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _checkpointed_with(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and return aggregate ``metrics`` computed by the same job."""
+    obs = Observation()
+    out = _checkpointed(df.observe(obs, *metrics))
+    return out, obs.get
+
+
 def weighted_edges(df: DataFrame, population=is_completed) -> DataFrame:
     """Distinct directed (src, dst) airport pairs with ``w``, the number of flights."""
     return (
@@ -69,18 +76,16 @@ def pagerank(
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = _checkpointed(
+        new, stats = _checkpointed_with(
             ranks.join(F.broadcast(contrib), "node", "left").select(
                 "node",
                 "dangling",
                 (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r"),
                 F.col("r").alias("r_old"),
-            )
-        )
-        stats = new.agg(
+            ),
             F.sum(F.abs(F.col("r") - F.col("r_old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("dmass"),
-        ).first()
+        )
         ranks = new.drop("r_old")
         dangling_mass = stats["dmass"] or 0.0
         if stats["delta"] < tol:
@@ -119,10 +124,9 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         jumped = step.alias("s").join(
             step.select(F.col("node").alias("j"), F.col("label").alias("jl")), F.col("s.label") == F.col("j"), "left"
         ).select("node", F.least("label", F.coalesce("jl", "label")).alias("label"), "old")
-        new = _checkpointed(jumped)
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
+        new, stats = _checkpointed_with(jumped, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
         labels = new.drop("old")
-        if changed == 0:
+        if stats["changed"] == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
 
@@ -167,8 +171,8 @@ def hops_from(edges: DataFrame, source: DataFrame, max_hops: int = 100000) -> Da
             .distinct()
             .join(reached, "node", "left_anti")
         )
-        nxt = _checkpointed(nxt)
-        if nxt.isEmpty():
+        nxt, stats = _checkpointed_with(nxt, F.count(F.lit(1)).alias("reached"))
+        if stats["reached"] == 0:
             break
         reached = _checkpointed(reached.unionByName(nxt.withColumn("hops", F.lit(k))))
         frontier = nxt
