@@ -56,13 +56,19 @@ def affected_report_months(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def refresh_monthly_report(report: DataFrame, store_after: DataFrame, months: DataFrame) -> DataFrame:
+def refresh_monthly_report(report: DataFrame, store_after: DataFrame, months: DataFrame | list[int]) -> DataFrame:
     """An all-carrier monthly report with the rows of ``months`` recomputed from ``store_after``.
 
-    Only the flights of the affected months are read again (a semi-join on
-    MONTH, which prunes a store partitioned by month); other report rows are
-    kept as stored.
+    Only the flights of the affected months are read again; other report rows
+    are kept as stored.  Given as a list (at most the twelve month numbers),
+    the months become a static filter on MONTH, which prunes a store
+    partitioned by month; given as a DataFrame they are applied as a broadcast
+    semi-join.
     """
+    if isinstance(months, list):
+        keep = report.filter(~F.col("month").isin(months) | F.col("month").isNull())
+        fresh = monthly_report_all_carriers(store_after.filter(F.col("MONTH").isin(months)))
+        return keep.unionByName(fresh)
     m = F.broadcast(months.select(F.col("MONTH").alias("_month")))  # at most twelve month numbers
     keep = report.join(m, report["month"] == m["_month"], "left_anti")
     fresh = monthly_report_all_carriers(store_after.join(m, store_after["MONTH"] == m["_month"], "left_semi"))

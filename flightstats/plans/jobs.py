@@ -68,7 +68,7 @@ def refresh_report_after_ingest(
     root = f"{staging_root.rstrip('/')}/refresh-{uuid.uuid4().hex}"
     affected_report_months(read_store(spark, store_path), lines).write.parquet(f"{root}/months")
     ingest_landing(spark, lines, store_path, root)
-    months = spark.read.parquet(f"{root}/months")
+    months = sorted(r[0] for r in spark.read.parquet(f"{root}/months").collect())  # at most twelve numbers
     updated = refresh_monthly_report(spark.read.parquet(report_path), read_store(spark, store_path), months)
     updated.write.parquet(f"{root}/report")
     spark.read.parquet(f"{root}/report").write.mode("overwrite").parquet(report_path)
