@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstats.functions import file_month, null_safe_key_equal
@@ -80,16 +80,20 @@ def load_delivery_folder(spark: SparkSession, src: str, store_path: str) -> None
 
 
 def replace_partitions(
-    spark: SparkSession, new_rows: DataFrame, store_path: str, staging_root: str, touched: DataFrame | None = None
+    spark: SparkSession,
+    new_rows: DataFrame,
+    store_path: str,
+    staging_root: str,
+    touched: list[tuple] | None = None,
 ) -> None:
     """Replace store partitions with exactly the rows of ``new_rows``.
 
     ``new_rows`` must hold the complete new contents of every partition it
     touches.  It is staged first, in a new folder under ``staging_root``,
     because it is usually derived from the store itself; that folder is
-    removed afterwards.  Partitions listed in ``touched`` (YEAR, MONTH) that
-    receive no row are overwritten with an empty file, so rows that left them
-    do not linger.
+    removed afterwards.  Partitions listed in ``touched`` as (YEAR, MONTH)
+    pairs that receive no row are overwritten with an empty file, so rows that
+    left them do not linger.
     """
     staging_path = _work_folder(staging_root, "rows")
     new_rows.select(*STORED_COLUMNS).write.parquet(staging_path)
@@ -100,16 +104,34 @@ def replace_partitions(
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(store_path)
     )
-    if touched is not None:
-        written = staged.select(*PARTITION_COLUMNS).distinct()
-        cond = (touched["YEAR"].eqNullSafe(written["YEAR"])) & (touched["MONTH"].eqNullSafe(written["MONTH"]))
-        emptied = touched.join(written, cond, "left_anti").collect()
+    if touched:
+        written = {(r["YEAR"], r["MONTH"]) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
         empty = staged.drop(*PARTITION_COLUMNS).limit(0)
-        for row in emptied:
-            empty.write.mode("overwrite").parquet(_partition_path(store_path, row["YEAR"], row["MONTH"]))
+        for year, month in touched:
+            if (year, month) not in written:
+                empty.write.mode("overwrite").parquet(_partition_path(store_path, year, month))
     _delete_own(spark, staging_path)
 
 
+def partition_predicate(partitions: list[tuple]) -> Column:
+    """A static filter selecting the (YEAR, MONTH) partitions listed; NULL months match NULL.
+
+    Being a predicate on partition columns only, it prunes the store's files at planning time.
+    """
+    cond = F.lit(False)
+    for year, month in partitions:
+        cond = cond | ((F.col("YEAR") == F.lit(year)) & F.col("MONTH").eqNullSafe(F.lit(month)))
+    return cond
+
+
+def delivered_month_predicate(months: list[str]) -> Column:
+    """Rows whose delivery file belongs to one of ``months`` (``YYYYMM`` prefixes, pushed to Parquet)."""
+    cond = F.lit(False)
+    for m in months:
+        cond = cond | F.col("source_file").startswith(m)
+    return cond
+
+
 def ingest_flights(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored table after a landing ingest, as a lazy DataFrame.
 
@@ -122,19 +144,18 @@ def ingest_flights(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return kept.select(*STORED_COLUMNS).unionByName(accepted_records(lines))
 
 
-def _touched_partitions(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """(YEAR, MONTH) partitions holding rows of delivered months, or receiving new records."""
-    months = F.broadcast(accepted_months(lines))  # one row per delivered month
-    leaving = stored.join(months, file_month(stored["source_file"]) == months["file_month"], "left_semi")
-    arriving = accepted_records(lines)
-    return leaving.select(*PARTITION_COLUMNS).unionByName(arriving.select(*PARTITION_COLUMNS)).distinct()
-
+def touched_partitions(stored: DataFrame, lines: DataFrame) -> list[tuple]:
+    """(YEAR, MONTH) partitions holding rows of delivered months, or receiving new records.
 
-def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
-    # One row per (YEAR, MONTH) partition: bounded by the months in the store.
-    p = F.broadcast(parts.select(F.col("YEAR").alias("_y"), F.col("MONTH").alias("_m")))
-    cond = df["YEAR"].eqNullSafe(p["_y"]) & df["MONTH"].eqNullSafe(p["_m"])
-    return df.join(p, cond, "left_semi")
+    Both lists are short -- bounded by the months in the store -- and are
+    collected.  Finding the partitions that hold rows of a delivered month
+    reads only the partition columns and ``source_file``, filtered by the
+    months' file-name prefixes.
+    """
+    months = sorted(r[0] for r in accepted_months(lines).collect())
+    leaving = stored.filter(delivered_month_predicate(months)).select(*PARTITION_COLUMNS)
+    arriving = accepted_records(lines).select(*PARTITION_COLUMNS)
+    return [(r["YEAR"], r["MONTH"]) for r in leaving.unionByName(arriving).distinct().collect()]
 
 
 def ingest_landing(
@@ -142,9 +163,10 @@ def ingest_landing(
 ) -> DataFrame:
     """Load accepted landing files into the store, replacing every month they deliver.
 
-    Returns the header check of the rejected files (and writes it to
-    ``rejected_path`` when given); none of their lines are loaded.  Running the
-    same landing files again leaves the same stored table.
+    Only the touched partitions are read and rewritten.  Returns the header
+    check of the rejected files (and writes it to ``rejected_path`` when
+    given); none of their lines are loaded.  Running the same landing files
+    again leaves the same stored table.
     """
     checks = header_check(lines)
     rejected = checks.filter(~F.col("accepted")).drop("landed_at")
@@ -154,14 +176,11 @@ def ingest_landing(
         write_store(accepted_records(lines), store_path)
         return rejected
     stored = read_store(spark, store_path)
-    # The touched partitions are computed from the store as it stands, so they
-    # are written down before the store changes.
-    parts_path = _work_folder(staging_root, "partitions")
-    _touched_partitions(stored, lines).write.parquet(parts_path)
-    parts = spark.read.parquet(parts_path)
-    new_table = ingest_flights(stored, lines)
-    replace_partitions(spark, _in_partitions(new_table, parts), store_path, staging_root, parts)
-    _delete_own(spark, parts_path)
+    parts = touched_partitions(stored, lines)
+    if not parts:
+        return rejected
+    new_rows = ingest_flights(stored.filter(partition_predicate(parts)), lines)
+    replace_partitions(spark, new_rows, store_path, staging_root, parts)
     return rejected
 
 
@@ -189,7 +208,10 @@ def upsert_landing(spark: SparkSession, lines: DataFrame, store_path: str, stagi
         write_store(accepted_records(lines).distinct(), store_path)
         return rejected
     stored = read_store(spark, store_path)
-    parts = accepted_records(lines).select(*PARTITION_COLUMNS).distinct()
-    merged = upsert_by_flight(stored, lines)
-    replace_partitions(spark, _in_partitions(merged, parts), store_path, staging_root)
+    # A replaced flight has the landing record's YEAR and MONTH: only those partitions change.
+    parts = [(r["YEAR"], r["MONTH"]) for r in accepted_records(lines).select(*PARTITION_COLUMNS).distinct().collect()]
+    if not parts:
+        return rejected
+    merged = upsert_by_flight(stored.filter(partition_predicate(parts)), lines)
+    replace_partitions(spark, merged, store_path, staging_root)
     return rejected
