@@ -19,12 +19,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstats.operators.deliveries import affected_report_months, refresh_monthly_report
+from flightstats.operators.deliveries import refresh_monthly_report
 from flightstats.operators.ranking import carrier_ranking, worst_first
 from flightstats.operators.reports import monthly_report
 from flightstats.operators.runlog import run_table, stage_summary
 from flightstats.sources.files import read_flights, write_report
-from flightstats.sources.store import ingest_landing, read_store
+from flightstats.sources.store import ingest_landing, read_store, touched_partitions
 
 
 def read_input(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -62,13 +62,14 @@ def refresh_report_after_ingest(
 ) -> None:
     """Ingest ``lines`` into the store and rewrite only the affected months of the stored report.
 
-    The affected months are computed from the store before it changes and
-    written down first; the updated report is staged before it replaces the old one.
+    The affected report months are the MONTH values of the partitions the load
+    touches, taken from the store before it changes; the updated report is
+    staged before it replaces the old one.
     """
     root = f"{staging_root.rstrip('/')}/refresh-{uuid.uuid4().hex}"
-    affected_report_months(read_store(spark, store_path), lines).write.parquet(f"{root}/months")
+    touched = touched_partitions(read_store(spark, store_path), lines)
+    months = sorted({month for _, month in touched if month is not None})  # at most twelve numbers
     ingest_landing(spark, lines, store_path, root)
-    months = sorted(r[0] for r in spark.read.parquet(f"{root}/months").collect())  # at most twelve numbers
     updated = refresh_monthly_report(spark.read.parquet(report_path), read_store(spark, store_path), months)
     updated.write.parquet(f"{root}/report")
     spark.read.parquet(f"{root}/report").write.mode("overwrite").parquet(report_path)

@@ -60,3 +60,16 @@ def test_bounded_sides_are_broadcast(spark, small_tables):
     for df in (calendar.worst_delays_top5(spark, small_tables), quality.referential_check(spark, small_tables)):
         plan = _final_plan(df)
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_store_loads_read_only_touched_partitions(spark, small_tables, scratch):
+    from flightstats.sources import store
+
+    path = f"{scratch}/store"
+    store.write_store(read_table(spark, small_tables, "flights"), path)
+    lines = read_table(spark, small_tables, "landing_lines")
+    parts = store.touched_partitions(store.read_store(spark, path), lines)
+    assert parts and len(parts) < 12
+    df = store.read_store(spark, path).filter(store.partition_predicate(parts))
+    scan = [l for l in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in l][0]
+    assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
