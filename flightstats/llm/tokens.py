@@ -33,7 +33,7 @@ def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 #: Words are runs of anything but the space and the control characters 9 to 13.
 WHITE_SPACE = _byte_set((0x09, 0x0D), (0x20, 0x20))
 #: Words are runs of digits, letters and everything beyond ASCII.
-NOT_WORD = _byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+NOT_WORD = _byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 
 class Words(NamedTuple):
