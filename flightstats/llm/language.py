@@ -19,7 +19,7 @@ from flightstats.llm.tasks import map_slices
 UNKNOWN = "und"
 #: Labelled documents of each language that the network learns from, and the characters taken of each.
 TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 400, 256
-HIDDEN, WINDOW, STEPS, BATCH = 8, 64, 250, 128
+HIDDEN, WINDOW, STEPS, BATCH = 8, 64, 150, 128
 
 
 class Network(NamedTuple):
