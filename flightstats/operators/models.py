@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from flightstats.functions import flight_date, is_completed, is_operated
 from flightstats.schema import CAUSE_COLUMNS, NATURAL_KEY
+from flightstats.sources.scratch import scratch_path
 
 CATEGORICAL = ["carrier", "origin", "dest", "month_s", "weekday_s", "dep_hour_s", "origin_state"]
 NUMERIC = ["distance_k", "origin_lat", "origin_lon"]
@@ -83,12 +84,17 @@ def classifier_pipeline(reg_param: float = 0.001, max_iter: int = 40) -> Pipelin
 
 
 def fit_classifier(train: DataFrame, reg_param: float = 0.001, max_iter: int = 40) -> PipelineModel:
-    """Fit the feature pipeline and a logistic regression on ``label``; the input is persisted meanwhile."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return classifier_pipeline(reg_param, max_iter).fit(cached)
-    finally:
-        cached.unpersist()
+    """Fit the feature pipeline and a logistic regression on ``label``.
+
+    The features are stored first and the fitted pipeline is saved and loaded again: training tasks only scan
+    a plain table, and the model carries no reference to the training job.
+    """
+    spark = train.sparkSession
+    features, fitted = scratch_path(spark, "features"), scratch_path(spark, "classifier")
+    train.write.parquet(features)
+    model = classifier_pipeline(reg_param, max_iter).fit(spark.read.schema(train.schema).parquet(features))
+    model.write().save(fitted)
+    return PipelineModel.load(fitted)
 
 
 def time_split(rows: DataFrame, holdout_days: int = 90) -> tuple[DataFrame, DataFrame]:

@@ -90,6 +90,8 @@ def pagerank(
         dangling_mass = stats["dmass"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError("the ranks did not settle within the allowed number of iterations")
     return ranks.select(F.col("node").cast("int").alias("airport_id"), F.col("r").alias("pagerank"))
 
 
@@ -128,6 +130,8 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = new.drop("old")
         if stats["changed"] == 0:
             break
+    else:
+        raise RuntimeError("the components did not settle within the allowed number of iterations")
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -176,6 +180,8 @@ def hops_from(edges: DataFrame, source: DataFrame, max_hops: int = 100000) -> Da
             break
         reached = _checkpointed(reached.unionByName(nxt.withColumn("hops", F.lit(k))))
         frontier = nxt
+    else:
+        raise RuntimeError("the hop counts did not settle within the allowed number of iterations")
     return reached.select(F.col("node").cast("int").alias("airport_id"), F.col("hops").cast("int").alias("hops"))
 
 

@@ -47,9 +47,14 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Rows dealt by month, large months split: the number of files follows the data, not tasks times months."""
+    return df.hint("rebalance", *PARTITION_COLUMNS)
+
+
 def write_store(df: DataFrame, store_path: str) -> None:
     """Write a whole flight table as the store, replacing it."""
-    df.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
+    by_month(df.select(*STORED_COLUMNS)).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
 
 
 def _partition_path(store_path: str, year, month) -> str:
@@ -99,7 +104,8 @@ def replace_partitions(
     new_rows.select(*STORED_COLUMNS).write.parquet(staging_path)
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging_path).select(*STORED_COLUMNS)
     (
-        staged.write.mode("overwrite")
+        by_month(staged)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(store_path)
@@ -114,13 +120,13 @@ def replace_partitions(
 
 
 def partition_predicate(partitions: list[tuple]) -> Column:
-    """A static filter selecting the (YEAR, MONTH) partitions listed; NULL months match NULL.
+    """A static filter selecting the (YEAR, MONTH) partitions listed; NULL matches NULL.
 
     Being a predicate on partition columns only, it prunes the store's files at planning time.
     """
     cond = F.lit(False)
     for year, month in partitions:
-        cond = cond | ((F.col("YEAR") == F.lit(year)) & F.col("MONTH").eqNullSafe(F.lit(month)))
+        cond = cond | (F.col("YEAR").eqNullSafe(F.lit(year)) & F.col("MONTH").eqNullSafe(F.lit(month)))
     return cond
 
 
