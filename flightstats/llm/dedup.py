@@ -7,8 +7,8 @@ find candidates; every link is confirmed on the full shingle sets. Steps:
 1. Equal sets collapse to their smallest document before anything meets anything.
 2. Each document is compared with the most popular member of its buckets. Little-edited originals are the most
    popular, so large groups of copies collapse in one comparison each.
-3. Documents that share a bucket but not yet a component are compared by signature in blocks of bounded size,
-   without emitting the pairs that fail, and the promising ones are confirmed.
+3. Documents that share a bucket but not yet a component are compared in blocks of bounded size: by
+   signature first, and the promising ones on their full sets. Pairs that fail never leave the block.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ PERMUTATIONS = 150
 BANDS, BAND_VALUES = 40, 5
 #: A pair is confirmed on its full sets if its signatures agree in this share: 3.6 standard errors under 0.75.
 SCREEN = 0.66
-BLOCK = 2000
+BLOCK = 1000
 
 _U = np.uint64
 _DRAWN = np.random.Generator(np.random.PCG64(7))
@@ -91,11 +91,13 @@ def _signed(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _similar(one: np.ndarray, two: np.ndarray) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return both > 0 and 100 * both >= SIMILARITY_PERCENT * (len(one) + len(two) - both)
+
+
 def _linked(batch: pa.RecordBatch) -> pa.RecordBatch:
-    keep = []
-    for one, two in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
-        both = len(np.intersect1d(one, two, assume_unique=True))
-        keep.append(both > 0 and 100 * both >= SIMILARITY_PERCENT * (len(one) + len(two) - both))
+    keep = [_similar(one, two) for one, two in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")))]
     return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -107,23 +109,25 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return map_slices(with_both.select("a", "b", "text_a", "text_b"), _linked, "a long, b long")
 
 
-def _promising(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different components in one block pair whose signatures agree well."""
+def _links_across(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between different components in one pair of blocks: signatures choose the pairs to compare, full
+    sets decide. One link of a document to another component is enough."""
     values = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(len(rows), -1)
     ids, component, block = (rows[c].to_numpy() for c in ("node", "component", "block"))
-    one, other = rows["one"].iloc[0], rows["other"].iloc[0]
-    names, place, size = np.unique(component, return_inverse=True, return_counts=True)
-    largest = size.argmax()
-    found = []
+    sets, apart = shingle_sets(pa.array(rows["text"], pa.string())), rows["one"].iloc[0] != rows["other"].iloc[0]
+    _, place, size = np.unique(component, return_inverse=True, return_counts=True)
+    largest, found = size.argmax(), []
     for i in np.flatnonzero(place != largest):
         # Each pair once: members of the largest component come only as partners.
         near = np.flatnonzero((place == largest) | ((place != place[i]) & (np.arange(len(ids)) > i)))
-        if one != other:
-            near = near[block[near] != block[i]]
-        good = near[(values[near] == values[i]).mean(axis=1) >= SCREEN]
-        found.append(np.stack([np.full(len(good), ids[i]), ids[good]], axis=1))
-    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+        near = near[block[near] != block[i]] if apart else near
+        agreement, linked = (values[near] == values[i]).mean(axis=1), set()
+        for k in np.argsort(-agreement)[: (agreement >= SCREEN).sum()]:
+            j = near[k]
+            if place[j] not in linked and _similar(sets[i], sets[j]):
+                linked.add(place[j])
+                found.append((ids[i], ids[j]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -167,9 +171,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("cluster", "node", "component", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
         .join(own.select(F.col("doc_id").alias("node"), "signature").dropDuplicates(["node"]), "node")
+        .join(documents.select(F.col("doc_id").alias("node"), "text"), "node")
     )
-    pairs = stored(placed.groupBy("cluster", "one", "other").applyInPandas(_promising, "a long, b long").distinct(), "pairs")
-    more = confirmed(pairs, documents)
+    more = placed.groupBy("cluster", "one", "other").applyInPandas(_links_across, "a long, b long")
 
     same = copies.filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     found = components(links.unionByName(more).unionByName(same)).withColumnRenamed("node", "doc_id")
