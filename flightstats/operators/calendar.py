@@ -10,8 +10,6 @@ and the flight rows themselves only go through map-side-combined aggregates.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,29 +38,20 @@ def daily_counts(df: DataFrame) -> DataFrame:
 def daily_flight_counts(df: DataFrame) -> DataFrame:
     """Flights and cancellations per carrier for every day of the data's span, 0 on empty days.
 
-    The span's two end dates are fetched as one aggregate row; each carrier then
-    expands its own row into the span's dates, so the dense grid is generated
-    per carrier in parallel rather than by crossing carriers with dates.
+    The flights are read once: each carrier's daily counts become one map (as
+    long as the calendar), the span is taken over these few rows, and every
+    carrier expands its own map over the span.
     """
-    counts = daily_counts(df)
-    bounds = counts.agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return counts.limit(0)
-    lo: dt.date = bounds["lo"]
-    hi: dt.date = bounds["hi"]
-    grid = (
-        counts.select("carrier")
-        .distinct()
-        .withColumn(
-            "flight_date",
-            F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))),
-        )
-    )
-    return grid.join(counts, ["carrier", "flight_date"], "left").select(
-        "carrier",
-        "flight_date",
-        F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
-        F.coalesce("cancelled", F.lit(0)).cast("bigint").alias("cancelled"),
+    day = F.struct("flight_date", F.struct("flights", "cancelled"))
+    carriers = daily_counts(df).groupBy("carrier").agg(
+        F.map_from_entries(F.collect_list(day)).alias("days"), F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")
+    )
+    everyone = Window.partitionBy()
+    span = F.sequence(F.min("lo").over(everyone), F.max("hi").over(everyone), F.expr("INTERVAL 1 DAY"))
+    grid = carriers.withColumn("span", span).select("carrier", "days", F.explode("span").alias("flight_date"))
+    found = F.try_element_at("days", F.col("flight_date"))
+    return grid.select(
+        "carrier", "flight_date", *[F.coalesce(found[c], F.lit(0)).cast("bigint").alias(c) for c in ("flights", "cancelled")]
     )
 
 
@@ -122,26 +111,27 @@ def delay_streaks(df: DataFrame) -> DataFrame:
 
     A day is bad when fewer than half its completed flights are on time.  Runs
     are found as gaps-and-islands: consecutive bad days share the value
-    ``day number - position among bad days``.
+    ``day number - position among bad days``.  Other days form runs of length
+    0, which keeps carriers without a bad day.
     """
     per_day = (
         _completed_dated(df)
         .groupBy(F.col("OP_UNIQUE_CARRIER").alias("carrier"), "flight_date")
         .agg(F.count(F.lit(1)).alias("flights"), count_where(is_on_time()).alias("on_time"))
     )
-    carriers = per_day.select("carrier").distinct()
-    bad = per_day.filter(F.col("on_time") * 2 < F.col("flights")).withColumn("day_no", F.unix_date("flight_date"))
-    island = F.col("day_no") - F.row_number().over(Window.partitionBy("carrier").orderBy("day_no"))
+    bad = F.col("on_time") * 2 < F.col("flights")
+    by_kind = Window.partitionBy("carrier", "bad").orderBy("flight_date")
     runs = (
-        bad.withColumn("island", island)
-        .groupBy("carrier", "island")
-        .agg(F.count(F.lit(1)).alias("days"), F.min("flight_date").alias("start"))
+        per_day.withColumn("bad", bad)
+        .withColumn("island", F.unix_date("flight_date") - F.row_number().over(by_kind))
+        .groupBy("carrier", "bad", "island")
+        .agg(count_where(F.col("bad")).alias("days"), F.min(F.when(F.col("bad"), F.col("flight_date"))).alias("start"))
     )
     # Longest run first, the earliest start among equally long runs.
     best = runs.groupBy("carrier").agg(
         F.max_by(F.struct("days", "start"), F.struct(F.col("days"), F.negative(F.unix_date("start")))).alias("b")
     )
-    return carriers.join(best, "carrier", "left").select(
+    return best.select(
         "carrier",
         F.coalesce(F.col("b.days"), F.lit(0)).cast("int").alias("longest_days"),
         F.col("b.start").alias("streak_start"),

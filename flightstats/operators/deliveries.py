@@ -9,6 +9,7 @@ from flightstats.functions import file_month
 from flightstats.operators.reports import monthly_report_all_carriers
 from flightstats.schema import DELIVERY_COLUMNS, NATURAL_KEY
 from flightstats.sources.landing import accepted_months, accepted_records
+from flightstats.sources.store import delivered_month_predicate
 
 
 def landing_vs_store_diff(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -17,9 +18,11 @@ def landing_vs_store_diff(stored: DataFrame, lines: DataFrame) -> DataFrame:
     Rows of both sides are tagged and aggregated together by (month, 27
     columns), NULL equal to NULL: one shuffle finds which distinct rows exist
     on which side.  Per (month, natural key) a key is on one side only, or on
-    both with identical or differing sets of distinct rows.
+    both with identical or differing sets of distinct rows.  The delivered
+    months (a short list) are a static filter on the store's scan.
     """
-    store_side = stored.select(file_month().alias("file_month"), *DELIVERY_COLUMNS).withColumns(
+    months = [r[0] for r in accepted_months(lines).collect()]
+    store_side = stored.filter(delivered_month_predicate(months)).select(file_month().alias("file_month"), *DELIVERY_COLUMNS).withColumns(
         {"in_store": F.lit(1), "in_landing": F.lit(0)}
     )
     landing_side = accepted_records(lines).select(file_month().alias("file_month"), *DELIVERY_COLUMNS).withColumns(

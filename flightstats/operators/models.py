@@ -23,11 +23,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightstats.functions import flight_date, is_completed, is_operated
+from flightstats.functions.columns import cause_sum, trim_code
+from flightstats.operators.versions import latest_flight_versions
 from flightstats.schema import CAUSE_COLUMNS, NATURAL_KEY
 from flightstats.sources.scratch import scratch_path
 
@@ -35,10 +37,10 @@ CATEGORICAL = ["carrier", "origin", "dest", "month_s", "weekday_s", "dep_hour_s"
 NUMERIC = ["distance_k", "origin_lat", "origin_lon"]
 
 
-def flight_features(df: DataFrame, airports: DataFrame) -> DataFrame:
+def flight_features(df: DataFrame, airports: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Schedule, carrier, route and calendar features of each flight row.
 
-    Keeps the flight's natural key, ``flight_date`` and the label sources.  The
+    Keeps the flight's natural key, ``flight_date``, the label sources and the columns in ``extra``.  The
     airport lookup (one row per airport) is broadcast for the origin's coordinates.
     """
     coords = F.broadcast(
@@ -49,22 +51,23 @@ def flight_features(df: DataFrame, airports: DataFrame) -> DataFrame:
         )
     )
     hour = F.expr("CRS_DEP_TIME div 100") % 24
-    rows = df.withColumn("flight_date", flight_date()).filter(F.col("flight_date").isNotNull())
+    rows = df.withColumn("flight_date", flight_date())
     rows = rows.join(coords, rows["ORIGIN_AIRPORT_ID"] == coords["_aid"], "left")
     return rows.select(
         *NATURAL_KEY,
+        *extra,
         "flight_date",
         "CANCELLED",
         "DIVERTED",
         "ARR_DELAY",
-        F.coalesce(F.upper(F.trim("OP_UNIQUE_CARRIER")), F.lit("NA")).alias("carrier"),
+        F.coalesce(trim_code("OP_UNIQUE_CARRIER"), F.lit("NA")).alias("carrier"),
         F.coalesce(F.col("ORIGIN_AIRPORT_ID").cast("string"), F.lit("NA")).alias("origin"),
         F.coalesce(F.col("DEST_AIRPORT_ID").cast("string"), F.lit("NA")).alias("dest"),
         F.coalesce(F.col("ORIGIN_STATE_ABR"), F.lit("NA")).alias("origin_state"),
-        F.col("MONTH").cast("string").alias("month_s"),
-        (F.weekday("flight_date") + 1).cast("string").alias("weekday_s"),
+        F.coalesce(F.col("MONTH").cast("string"), F.lit("NA")).alias("month_s"),
+        F.coalesce((F.weekday("flight_date") + 1).cast("string"), F.lit("NA")).alias("weekday_s"),
         F.coalesce(hour.cast("string"), F.lit("NA")).alias("dep_hour_s"),
-        (F.coalesce(F.col("DISTANCE"), F.lit(0.0)) / 1000.0).alias("distance_k"),
+        (F.nanvl(F.coalesce(F.col("DISTANCE"), F.lit(0.0)), F.lit(0.0)) / 1000.0).alias("distance_k"),
         F.coalesce("origin_lat", F.lit(0.0)).alias("origin_lat"),
         F.coalesce("origin_lon", F.lit(0.0)).alias("origin_lon"),
     )
@@ -139,7 +142,7 @@ def _metrics_frame(spark: SparkSession, metrics: dict[str, float]) -> DataFrame:
 def late_arrival_examples(df: DataFrame, airports: DataFrame) -> DataFrame:
     """Completed flights with an arrival delay, labelled 1 when 15 or more minutes late."""
     feats = flight_features(df.filter(is_completed() & F.col("ARR_DELAY").isNotNull()), airports)
-    return feats.withColumn("label", (F.col("ARR_DELAY") >= 15).cast("double"))
+    return feats.withColumn("label", (F.col("ARR_DELAY") >= 15).cast("double")).filter(F.col("flight_date").isNotNull())
 
 
 def late_arrival_classifier(df: DataFrame, airports: DataFrame, holdout_days: int = 90) -> DataFrame:
@@ -151,21 +154,52 @@ def late_arrival_classifier(df: DataFrame, airports: DataFrame, holdout_days: in
     return _metrics_frame(df.sparkSession, metrics)
 
 
+def late_arrival_predictions(df: DataFrame, airports: DataFrame, reg_param: float = 0.02) -> DataFrame:
+    """Probability of arriving 15 or more minutes late for every completed flight of the newest month.
+
+    The model learns from the earlier months and sees only what is known before departure.  Values that
+    are missing or new count as a category of their own.  Without earlier flights the probability is 0.5.
+    """
+    known = df.filter(is_completed() & F.col("ARR_DELAY").isNotNull() & F.col("MONTH").isNotNull())
+    place = F.col("YEAR") * 100 + F.col("MONTH")
+    newest = known.agg(F.max(place)).first()[0]
+    late = F.col("ARR_DELAY") >= 15
+    target = known.filter(place == newest)
+    wanted = flight_features(target, airports, ["DEST_AIRPORT_ID", "CRS_DEP_TIME"])
+    train = flight_features(known.filter(place < newest), airports).withColumn("label", late.cast("double"))
+    if train.isEmpty():
+        scored = wanted.withColumn("chance", F.lit(0.5))
+    else:
+        scored = fit_classifier(train, reg_param).transform(wanted).withColumn("chance", vector_to_array("probability")[1])
+    return scored.select(
+        F.col("YEAR").alias("year"),
+        F.col("MONTH").alias("month"),
+        F.col("DAY_OF_MONTH").alias("day_of_month"),
+        F.col("OP_UNIQUE_CARRIER").alias("carrier"),
+        F.col("OP_CARRIER_FL_NUM").alias("fl_num"),
+        F.col("ORIGIN_AIRPORT_ID").alias("origin_airport_id"),
+        F.col("DEST_AIRPORT_ID").alias("dest_airport_id"),
+        F.col("CRS_DEP_TIME").alias("crs_dep_time"),
+        late.alias("late"),
+        F.col("chance").alias("probability"),
+    )
+
+
 def cancellation_examples(df: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights with a cancellation flag, labelled 1 when cancelled."""
     feats = flight_features(df.filter(F.col("CANCELLED").isin(0, 1)), airports)
-    return feats.withColumn("label", F.col("CANCELLED").cast("double"))
+    return feats.withColumn("label", F.col("CANCELLED").cast("double")).filter(F.col("flight_date").isNotNull())
 
 
 def cancellation_risk(df: DataFrame, airports: DataFrame, upcoming: DataFrame) -> DataFrame:
     """Cancellation probability of each upcoming flight from a model fitted on the flights ``df``.
 
     ``upcoming`` holds flight rows to score (for example the records of newly
-    landed files, or the latest days of the store); each distinct flight gets
-    one probability.
+    landed files, or the latest days of the store); each flight gets one
+    probability, from its latest version.
     """
     model = fit_classifier(cancellation_examples(df, airports))
-    to_score = flight_features(upcoming.dropDuplicates(NATURAL_KEY), airports)
+    to_score = flight_features(latest_flight_versions(upcoming).dropDuplicates(NATURAL_KEY), airports)
     scored = model.transform(to_score)
     return scored.select(
         F.col("YEAR").alias("year"),
@@ -207,27 +241,27 @@ def holt_forecast(values: Sequence[float], horizon: int, alpha: float = 0.5, bet
 
 
 def monthly_delay_series(df: DataFrame) -> DataFrame:
-    """Mean arrival delay of completed flights per carrier and calendar month."""
+    """Mean arrival delay of completed flights per carrier (its cleaned code) and calendar month."""
     return (
         df.filter(is_completed() & F.col("ARR_DELAY").isNotNull() & F.col("OP_UNIQUE_CARRIER").isNotNull())
         .filter(F.col("YEAR").isNotNull() & F.col("MONTH").between(1, 12))
-        .groupBy(F.col("OP_UNIQUE_CARRIER").alias("carrier"), F.col("YEAR").alias("year"), F.col("MONTH").alias("month"))
+        .groupBy(trim_code("OP_UNIQUE_CARRIER").alias("carrier"), F.col("YEAR").alias("year"), F.col("MONTH").alias("month"))
         .agg(F.avg("ARR_DELAY").alias("arr_delay_mean"))
     )
 
 
 def delay_forecast(df: DataFrame, horizon: int = 3, alpha: float = 0.5, beta: float = 0.2) -> DataFrame:
-    """Forecast each carrier's monthly mean arrival delay for the ``horizon`` months after its last.
+    """Forecast each carrier's monthly mean arrival delay for the ``horizon`` months after the data's last.
 
-    Months without flights inside a carrier's history are filled from the
-    previous month, so the series advances by calendar month.  Each carrier's
+    Months without flights since a carrier's first are filled from the
+    previous month, so every series advances by calendar month to the same end.  Each carrier's
     series (one value per month) is smoothed in its own group.
     """
 
     def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.assign(idx=pdf["year"] * 12 + pdf["month"] - 1).sort_values("idx")
         full = pd.Series(pdf["arr_delay_mean"].to_numpy(), index=pdf["idx"].to_numpy())
-        full = full.reindex(np.arange(full.index.min(), full.index.max() + 1)).ffill()
+        full = full.reindex(np.arange(full.index.min(), pdf["last"].iloc[0] + 1)).ffill()
         preds = holt_forecast(full.to_list(), horizon, alpha, beta)
         last = int(full.index.max())
         rows = []
@@ -236,7 +270,8 @@ def delay_forecast(df: DataFrame, horizon: int = 3, alpha: float = 0.5, beta: fl
             rows.append((pdf["carrier"].iloc[0], i // 12, i % 12 + 1, h + 1, round(p, 2), int(len(pdf))))
         return pd.DataFrame(rows, columns=[f.name for f in FORECAST_SCHEMA.fields])
 
-    return monthly_delay_series(df).groupBy("carrier").applyInPandas(forecast, FORECAST_SCHEMA)
+    last = F.max(F.col("year") * 12 + F.col("month") - 1).over(Window.partitionBy())
+    return monthly_delay_series(df).withColumn("last", last).groupBy("carrier").applyInPandas(forecast, FORECAST_SCHEMA)
 
 
 # Airport clusters ----------------------------------------------------------------------------
@@ -245,34 +280,41 @@ HOUR_BLOCKS = 6
 
 
 def airport_profiles(df: DataFrame) -> DataFrame:
-    """Per origin airport: mean departure delay by four-hour block and by month, cancellation rate.
+    """Per origin airport: mean departure delay and cancellation rate by four-hour block and by month.
 
-    Missing cells (no operated flight in a block or month) take the airport's overall mean.
+    Missing cells (no such flight in a block or month) take the airport's overall figure.
     """
     block = (F.expr("CRS_DEP_TIME div 100") % 24 / 4).cast("int")
     operated_delay = F.when(is_operated(), F.col("DEP_DELAY"))
+    cancelled = (F.col("CANCELLED") == 1).cast("double")
     aggs = [
         F.count(F.lit(1)).alias("departures"),
         F.avg(operated_delay).alias("all_mean"),
-        F.avg((F.col("CANCELLED") == 1).cast("double")).alias("cancel_rate"),
+        F.avg(cancelled).alias("cancel_rate"),
     ]
-    aggs += [F.avg(F.when(block == b, operated_delay)).alias(f"h{b}") for b in range(HOUR_BLOCKS)]
-    aggs += [F.avg(F.when(F.col("MONTH") == m, operated_delay)).alias(f"m{m}") for m in range(1, 13)]
+    cells = {f"h{b}": block == b for b in range(HOUR_BLOCKS)} | {f"m{m}": F.col("MONTH") == m for m in range(1, 13)}
+    for name, inside in cells.items():
+        aggs += [F.avg(F.when(inside, operated_delay)).alias(name), F.avg(F.when(inside, cancelled)).alias(f"cancel_{name}")]
     prof = df.filter(F.col("ORIGIN_AIRPORT_ID").isNotNull()).groupBy(
         F.col("ORIGIN_AIRPORT_ID").alias("airport_id")
     ).agg(*aggs)
-    cells = [f"h{b}" for b in range(HOUR_BLOCKS)] + [f"m{m}" for m in range(1, 13)]
     return prof.select(
         "airport_id",
         "departures",
         F.coalesce("cancel_rate", F.lit(0.0)).alias("cancel_rate"),
         *[F.coalesce(F.col(c), F.col("all_mean"), F.lit(0.0)).alias(c) for c in cells],
+        *[F.coalesce(F.col(f"cancel_{c}"), F.col("cancel_rate"), F.lit(0.0)).alias(f"cancel_{c}") for c in cells],
     )
 
 
 def airport_delay_clusters(df: DataFrame, airports: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Group airports into ``k`` clusters of similar delay and cancellation profiles (k-means)."""
-    prof = airport_profiles(df)
+    """Group airports into ``k`` clusters of similar delay and cancellation profiles (k-means).
+
+    The profiles, one row per airport, are written once; every step of the fit reads that table.
+    """
+    path = scratch_path(df.sparkSession, "airport-profiles")
+    airport_profiles(df).write.parquet(path)
+    prof = df.sparkSession.read.parquet(path)
     cells = [c for c in prof.columns if c not in ("airport_id", "departures")]
     assembled = VectorAssembler(inputCols=cells, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(
@@ -291,78 +333,71 @@ def airport_delay_clusters(df: DataFrame, airports: DataFrame, k: int = 4, seed:
 CAUSE_SHARE = [f"share_{c.lower()}" for c in CAUSE_COLUMNS]
 
 
+def _consistent_causes():
+    """All five causes are present and add up to the arrival delay; a missing one makes the sum NULL."""
+    return F.coalesce(cause_sum() == F.col("ARR_DELAY"), F.lit(False))
+
+
 def complete_cause_flights(df: DataFrame) -> DataFrame:
     """Late completed flights whose five causes are all present and add up to the arrival delay."""
-    present = F.lit(True)
-    for c in CAUSE_COLUMNS:
-        present = present & F.col(c).isNotNull()
-    total = sum((F.col(c) for c in CAUSE_COLUMNS[1:]), F.col(CAUSE_COLUMNS[0]))
-    return df.filter(is_completed() & (F.col("ARR_DELAY") >= 15) & present & (total == F.col("ARR_DELAY")))
+    return df.filter(is_completed() & (F.col("ARR_DELAY") >= 15) & _consistent_causes())
 
 
-def cause_shares(train: DataFrame, min_support: int = 20) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cause shares of delay minutes per (carrier, origin), per carrier and overall.
+def cause_attribution_targets(df: DataFrame) -> DataFrame:
+    """Late completed flights whose causes are missing or do not add up to the arrival delay."""
+    return df.filter(is_completed() & (F.col("ARR_DELAY") >= 15) & ~_consistent_causes())
 
-    A share is the cause's minutes over all delay minutes of the group; groups
-    with fewer than ``min_support`` flights are left out so the estimate falls
-    back to a coarser level.
+
+def cause_shares(train: DataFrame, prior_minutes: float = 600.0) -> DataFrame:
+    """Cause shares of delay minutes per (carrier, origin), with those of the carrier and of all flights.
+
+    A group's share is the mean of its own and its parent's, weighted by the group's delay minutes against
+    ``prior_minutes``: small groups lean on the carrier, small carriers on all flights.  The training
+    flights are read once, into a table bounded by carriers times airports.
     """
+    path = scratch_path(train.sparkSession, "cause-minutes")
+    keys = ["OP_UNIQUE_CARRIER", "ORIGIN_AIRPORT_ID"]
+    train.groupBy(*keys).agg(F.sum("ARR_DELAY").alias("minutes"), *[F.sum(c).alias(c) for c in CAUSE_COLUMNS]).write.parquet(path)
+    sums = train.sparkSession.read.parquet(path)
+    everyone, carrier = Window.partitionBy(), Window.partitionBy("OP_UNIQUE_CARRIER")
 
-    def shares(keys: list[str]) -> DataFrame:
-        g = train.groupBy(*keys) if keys else train.groupBy()
-        agg = g.agg(
-            F.count(F.lit(1)).alias("support"),
-            F.sum("ARR_DELAY").alias("minutes"),
-            *[F.sum(c).alias(f"t_{c}") for c in CAUSE_COLUMNS],
-        ).filter(F.col("support") >= (min_support if keys else 1))
-        return agg.select(
-            *keys, *[(F.col(f"t_{c}") / F.col("minutes")).alias(s) for c, s in zip(CAUSE_COLUMNS, CAUSE_SHARE)]
-        )
+    def leaning(minutes, whole, parent):
+        return (minutes + prior_minutes * parent) / (whole + prior_minutes)
 
-    return (
-        shares(["OP_UNIQUE_CARRIER", "ORIGIN_AIRPORT_ID"]),
-        shares(["OP_UNIQUE_CARRIER"]),
-        shares([]),
-    )
+    columns = []
+    for cause, share in zip(CAUSE_COLUMNS, CAUSE_SHARE):
+        overall = F.sum(cause).over(everyone) / F.sum("minutes").over(everyone)
+        of_carrier = leaning(F.sum(cause).over(carrier), F.sum("minutes").over(carrier), overall)
+        columns += [overall.alias(f"o_{share}"), of_carrier.alias(f"c_{share}"), leaning(F.col(cause), F.col("minutes"), of_carrier).alias(f"r_{share}")]
+    return sums.select(*keys, *columns)
 
 
-def attribute_causes(train: DataFrame, targets: DataFrame, min_support: int = 20) -> DataFrame:
+def attribute_causes(train: DataFrame, targets: DataFrame, prior_minutes: float = 600.0) -> DataFrame:
     """Estimated cause minutes of ``targets``: their arrival delay split by the learned shares.
 
-    The most specific level with enough support is used: (carrier, origin),
-    then carrier, then all flights.  Share tables are bounded by carriers times
-    airports and are broadcast to the target flights.
+    A flight takes the shares of its carrier and origin, of its carrier if that pair is new, or of all
+    flights if the carrier is new too; an even split if there is nothing to learn from.  Share tables are
+    bounded by carriers times airports and are broadcast to the target flights.
     """
-    by_route, by_carrier, overall = cause_shares(train, min_support)
-    r = F.broadcast(by_route.select(
-        F.col("OP_UNIQUE_CARRIER").alias("_rc"), F.col("ORIGIN_AIRPORT_ID").alias("_ro"),
-        *[F.col(s).alias(f"r_{s}") for s in CAUSE_SHARE],
-    ))
-    c = F.broadcast(by_carrier.select(F.col("OP_UNIQUE_CARRIER").alias("_cc"), *[F.col(s).alias(f"c_{s}") for s in CAUSE_SHARE]))
-    o = overall.first()
+    path = scratch_path(train.sparkSession, "cause-shares")
+    cause_shares(train, prior_minutes).write.parquet(path)
+    shares = train.sparkSession.read.parquet(path)
+    r = F.broadcast(shares.select(F.col("OP_UNIQUE_CARRIER").alias("_rc"), F.col("ORIGIN_AIRPORT_ID").alias("_ro"), *[f"r_{s}" for s in CAUSE_SHARE]))
+    by_carrier = shares.groupBy(F.col("OP_UNIQUE_CARRIER").alias("_cc")).agg(*[F.first(f"c_{s}").alias(f"c_{s}") for s in CAUSE_SHARE])
+    o = shares.select(*[f"o_{s}" for s in CAUSE_SHARE]).first()
     t = targets.join(
         r, (targets["OP_UNIQUE_CARRIER"] == r["_rc"]) & (targets["ORIGIN_AIRPORT_ID"] == r["_ro"]), "left"
-    ).join(c, targets["OP_UNIQUE_CARRIER"] == c["_cc"], "left")
+    ).join(F.broadcast(by_carrier), targets["OP_UNIQUE_CARRIER"] == F.col("_cc"), "left")
     level = F.when(F.col(f"r_{CAUSE_SHARE[0]}").isNotNull(), "carrier_origin").when(
         F.col(f"c_{CAUSE_SHARE[0]}").isNotNull(), "carrier"
     ).otherwise("all")
     out = [F.col(k) for k in NATURAL_KEY] + [F.col("source_file"), F.col("ARR_DELAY").alias("arr_delay")]
     for cause, s in zip(CAUSE_COLUMNS, CAUSE_SHARE):
-        share = F.coalesce(F.col(f"r_{s}"), F.col(f"c_{s}"), F.lit(float(o[s]) if o is not None else 0.2))
+        share = F.coalesce(F.col(f"r_{s}"), F.col(f"c_{s}"), F.lit(float(o[f"o_{s}"]) if o is not None else 0.2))
         out.append((F.col("ARR_DELAY") * share).alias(f"est_{cause.lower()}"))
-    out.append(level.alias("model_level"))
-    return t.select(*out)
-
-
-def cause_attribution_targets(df: DataFrame) -> DataFrame:
-    """Late completed flights whose causes are missing or do not add up to the arrival delay."""
-    present = F.lit(True)
-    for c in CAUSE_COLUMNS:
-        present = present & F.col(c).isNotNull()
-    total = sum((F.col(c) for c in CAUSE_COLUMNS[1:]), F.col(CAUSE_COLUMNS[0]))
-    return df.filter(is_completed() & (F.col("ARR_DELAY") >= 15) & (~present | (total != F.col("ARR_DELAY"))))
+    return t.select(*out, level.alias("model_level"))
 
 
-def delay_cause_attribution(df: DataFrame, min_support: int = 20) -> DataFrame:
+def delay_cause_attribution(df: DataFrame, prior_minutes: float = 600.0) -> DataFrame:
     """Estimated cause minutes for late flights with missing or inconsistent causes."""
-    return attribute_causes(complete_cause_flights(df), cause_attribution_targets(df), min_support)
+    return attribute_causes(complete_cause_flights(df), cause_attribution_targets(df), prior_minutes)

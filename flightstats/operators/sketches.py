@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightstats.functions import is_completed
@@ -52,8 +52,8 @@ def approx_distinct_routes(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_heavy_routes(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Ordered airport pairs carrying at least ``share`` of all completed flights, with their counts.
 
-    The total is fetched as one scalar; pairs are kept when
-    ``count >= share * total`` exactly.
+    The total comes from the pair counts, so the flights are read once; pairs are
+    kept when ``count >= share * total`` exactly.
     """
     flights = df.filter(
         is_completed() & F.col("ORIGIN_AIRPORT_ID").isNotNull() & F.col("DEST_AIRPORT_ID").isNotNull()
@@ -61,5 +61,5 @@ def approx_heavy_routes(df: DataFrame, share: float = 0.01) -> DataFrame:
     pairs = flights.groupBy(
         F.col("ORIGIN_AIRPORT_ID").alias("origin_airport_id"), F.col("DEST_AIRPORT_ID").alias("dest_airport_id")
     ).agg(F.count(F.lit(1)).alias("flights"))
-    total = pairs.agg(F.sum("flights")).first()[0] or 0
-    return pairs.filter(F.col("flights") >= F.lit(share * total))
+    total = F.sum("flights").over(Window.partitionBy())
+    return pairs.withColumn("total", total).filter(F.col("flights") >= share * F.col("total")).drop("total")

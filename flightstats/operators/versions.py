@@ -11,6 +11,8 @@ once, and the per-key aggregation after the window reuses that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +20,14 @@ from flightstats.functions import count_where
 from flightstats.schema import NATURAL_KEY, STORED_COLUMNS
 
 
-def latest_flight_versions(df: DataFrame) -> DataFrame:
-    """Keep, per natural key, the rows with the greatest ``landed_at``; exact repeats collapse."""
+def latest_flight_versions(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Keep, per natural key, the rows with the greatest ``landed_at``; exact repeats collapse.
+
+    Columns named in ``extra`` are passed on with the stored ones.
+    """
     newest = F.max("landed_at").over(Window.partitionBy(*NATURAL_KEY))
     return (
-        df.select(*STORED_COLUMNS)
+        df.select(*STORED_COLUMNS, *extra)
         .distinct()
         .withColumn("_newest", newest)
         .filter(F.col("landed_at") == F.col("_newest"))
@@ -34,11 +39,13 @@ def revision_changes(df: DataFrame) -> DataFrame:
     """Flights delivered at two or more times: first and latest arrival delay and cancellation.
 
     Only keys without NULL parts, and only keys with exactly one distinct row at
-    the earliest and at the latest landing time, are reported.
+    the earliest and at the latest landing time, are reported.  Keys with two
+    landing times are found from the key and ``landed_at`` alone; only their
+    rows are then compared in full.
     """
-    keyed = df.select(*STORED_COLUMNS)
-    for k in NATURAL_KEY:
-        keyed = keyed.filter(F.col(k).isNotNull())
+    known = df.dropna(subset=NATURAL_KEY)
+    times = known.groupBy(*NATURAL_KEY).agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi"))
+    keyed = known.select(*STORED_COLUMNS).join(times.filter("lo < hi").select(*NATURAL_KEY), NATURAL_KEY, "left_semi")
     w = Window.partitionBy(*NATURAL_KEY)
     rows = (
         keyed.distinct()

@@ -24,7 +24,7 @@ from flightstats.operators.ranking import carrier_ranking, worst_first
 from flightstats.operators.reports import monthly_report
 from flightstats.operators.runlog import run_table, stage_summary
 from flightstats.sources.files import read_flights, write_report
-from flightstats.sources.store import ingest_landing, read_store, touched_partitions
+from flightstats.sources.store import REPORTS, finish_loads, ingest_landing, note, read_store, touched_partitions, unfinished
 
 
 def read_input(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -63,16 +63,23 @@ def refresh_report_after_ingest(
     """Ingest ``lines`` into the store and rewrite only the affected months of the stored report.
 
     The affected report months are the MONTH values of the partitions the load
-    touches, taken from the store before it changes; the updated report is
-    staged before it replaces the old one.
+    touches, taken from the store before it changes and noted there: if the job
+    stops after the ingest, the next refresh takes these months in as well.  The
+    updated report is staged before it replaces the old one.
     """
     root = f"{staging_root.rstrip('/')}/refresh-{uuid.uuid4().hex}"
+    finish_loads(spark, store_path)
     touched = touched_partitions(read_store(spark, store_path), lines)
-    months = sorted({month for _, month in touched if month is not None})  # at most twelve numbers
-    ingest_landing(spark, lines, store_path, root)
+    open_jobs = unfinished(spark, store_path, REPORTS)
+    note(spark, store_path, REPORTS, root, None, touched, False)
+    changed = touched + [tuple(part) for job in open_jobs for part in job["partitions"]]
+    months = sorted({month for _, month in changed if month is not None})  # at most twelve numbers
+    ingest_landing(spark, lines, store_path, root, partitions=touched)
     updated = refresh_monthly_report(spark.read.parquet(report_path), read_store(spark, store_path), months)
     updated.write.parquet(f"{root}/report")
     spark.read.parquet(f"{root}/report").write.mode("overwrite").parquet(report_path)
+    for job in [root, *(job["job"] for job in open_jobs)]:
+        note(spark, store_path, REPORTS, job, None, [], True)
 
 
 def main(argv: list[str] | None = None) -> int:

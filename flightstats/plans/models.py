@@ -23,6 +23,11 @@ def late_arrival_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_arrival_classifier(_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
 
 
+def late_arrival_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a 15-minute-late arrival for the newest month's flights, learned from earlier months."""
+    return ops.late_arrival_predictions(_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
 def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellation probabilities of the latest 30 days' flights from a model of the earlier ones.
 
@@ -39,7 +44,7 @@ def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each carrier's mean arrival delay forecast for the three months after its history."""
+    """Each carrier's mean arrival delay forecast for the three months after the data's last."""
     return ops.delay_forecast(_flights(spark, tables_dir))
 
 

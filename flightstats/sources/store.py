@@ -4,8 +4,9 @@ Loads into the store rewrite only the partitions they touch.  New contents of
 those partitions are first staged in a work folder under the caller's staging
 root (on a cluster, a shared folder such as one under ``spark.checkpoint.dir``)
 and then swapped in with a dynamic partition overwrite, so the store is never
-read and overwritten by the same job.  Loads are repeatable: running the same
-load again, also after a failure, leaves the same store.
+read and overwritten by the same job.  A load notes its staged rows in the store
+before it swaps them in; if it stops in between, the next load finishes it first.
+So running the same load again, also after a failure, leaves the same store.
 """
 
 from __future__ import annotations
@@ -66,6 +67,33 @@ def _partition_path(store_path: str, year, month) -> str:
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+#: Notes on jobs that change the store in several steps, kept in folders that scans of the store ignore.
+LOADS, REPORTS = "_loads", "_reports"
+NOTE_SCHEMA = "job string, staged string, partitions array<struct<YEAR: int, MONTH: int>>, done boolean"
+
+
+def note(spark: SparkSession, store_path: str, kind: str, job: str, staged: str | None, partitions: list[tuple], done: bool) -> None:
+    """Note that a job begins its last step, or that it is done."""
+    row = spark.createDataFrame([(job, staged, partitions, done)], NOTE_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{store_path.rstrip('/')}/{kind}")
+
+
+def unfinished(spark: SparkSession, store_path: str, kind: str) -> list:
+    """Jobs noted as begun and not as done (``job``, ``staged``, ``partitions``)."""
+    path = f"{store_path.rstrip('/')}/{kind}"
+    if not store_exists(spark, path):
+        return []
+    jobs = spark.read.schema(NOTE_SCHEMA).parquet(path).groupBy("job")
+    found = jobs.agg(F.max("done").alias("done"), F.max("staged").alias("staged"), F.max("partitions").alias("partitions"))
+    return found.filter(~F.col("done")).collect()
+
+
+def finish_loads(spark: SparkSession, store_path: str) -> None:
+    """Swap in the staged rows of a load that stopped before it was done."""
+    for load in unfinished(spark, store_path, LOADS):
+        _swap_in(spark, load["staged"], store_path, load["partitions"])
+        note(spark, store_path, LOADS, load["job"], None, [], True)
+
 
 def load_delivery_folder(spark: SparkSession, src: str, store_path: str) -> None:
     """Replace the store with every ``*.csv`` delivery file in ``src``; a rerun gives the same table.
@@ -102,6 +130,14 @@ def replace_partitions(
     """
     staging_path = _work_folder(staging_root, "rows")
     new_rows.select(*STORED_COLUMNS).write.parquet(staging_path)
+    note(spark, store_path, LOADS, staging_path, staging_path, touched or [], False)
+    _swap_in(spark, staging_path, store_path, touched or [])
+    note(spark, store_path, LOADS, staging_path, None, [], True)
+    _delete_own(spark, staging_path)
+
+
+def _swap_in(spark: SparkSession, staging_path: str, store_path: str, touched: list[tuple]) -> None:
+    """Overwrite the partitions of the staged rows, and empty the touched ones that have none; repeatable."""
     staged = spark.read.schema(STORED_SCHEMA).parquet(staging_path).select(*STORED_COLUMNS)
     (
         by_month(staged)
@@ -116,7 +152,6 @@ def replace_partitions(
         for year, month in touched:
             if (year, month) not in written:
                 empty.write.mode("overwrite").parquet(_partition_path(store_path, year, month))
-    _delete_own(spark, staging_path)
 
 
 def partition_predicate(partitions: list[tuple]) -> Column:
@@ -165,14 +200,16 @@ def touched_partitions(stored: DataFrame, lines: DataFrame) -> list[tuple]:
 
 
 def ingest_landing(
-    spark: SparkSession, lines: DataFrame, store_path: str, staging_root: str, rejected_path: str | None = None
+    spark: SparkSession, lines: DataFrame, store_path: str, staging_root: str, rejected_path: str | None = None,
+    partitions: list[tuple] | None = None,
 ) -> DataFrame:
     """Load accepted landing files into the store, replacing every month they deliver.
 
     Only the touched partitions are read and rewritten.  Returns the header
     check of the rejected files (and writes it to ``rejected_path`` when
     given); none of their lines are loaded.  Running the same landing files
-    again leaves the same stored table.
+    again leaves the same stored table.  ``partitions`` are the touched ones if
+    the caller has found them already.
     """
     checks = header_check(lines)
     rejected = checks.filter(~F.col("accepted")).drop("landed_at")
@@ -181,8 +218,9 @@ def ingest_landing(
     if not store_exists(spark, store_path):
         write_store(accepted_records(lines), store_path)
         return rejected
+    finish_loads(spark, store_path)
     stored = read_store(spark, store_path)
-    parts = touched_partitions(stored, lines)
+    parts = touched_partitions(stored, lines) if partitions is None else partitions
     if not parts:
         return rejected
     new_rows = ingest_flights(stored.filter(partition_predicate(parts)), lines)
@@ -213,6 +251,7 @@ def upsert_landing(spark: SparkSession, lines: DataFrame, store_path: str, stagi
     if not store_exists(spark, store_path):
         write_store(accepted_records(lines).distinct(), store_path)
         return rejected
+    finish_loads(spark, store_path)
     stored = read_store(spark, store_path)
     # A replaced flight has the landing record's YEAR and MONTH: only those partitions change.
     parts = [(r["YEAR"], r["MONTH"]) for r in accepted_records(lines).select(*PARTITION_COLUMNS).distinct().collect()]

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["flights", "landing_lines", "airports", "carriers", "cancel_reasons", "run_log"]
+TABLES = ["flights", "landing_lines", "airports", "carriers", "cancel_reasons", "run_log", "extended_flights"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

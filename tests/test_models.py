@@ -28,8 +28,10 @@ def test_delay_forecast_matches_series(spark, small_tables):
     for r in models.monthly_delay_series(flights).collect():
         series.setdefault(r["carrier"], {})[r["year"] * 12 + r["month"] - 1] = r["arr_delay_mean"]
     assert {c for c, _ in got} == set(series)
+    assert all(c == c.strip().upper() for c in series)
+    end = max(max(points) for points in series.values())
     for carrier, points in series.items():
-        lo, hi = min(points), max(points)
+        lo, hi = min(points), end
         values, last = [], None
         for i in range(lo, hi + 1):
             last = points.get(i, last)
@@ -105,3 +107,17 @@ def test_cancellation_model_held_out(spark, data_dir):
     assert metrics["test_rows"] > 0
     assert metrics["auc_roc"] > 0.5
     assert abs(metrics["mean_probability"] - metrics["base_rate"]) < 0.05
+
+
+def test_late_arrival_predictions_of_the_newest_month(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    flights = read_table(spark, tables, "flights").filter("CANCELLED = 0 and DIVERTED = 0 and ARR_DELAY is not null and MONTH is not null")
+    place = F.col("YEAR") * 100 + F.col("MONTH")
+    newest = flights.agg(F.max(place)).first()[0]
+    base = flights.filter(place < newest).agg(F.avg((F.col("ARR_DELAY") >= 15).cast("double"))).first()[0]
+    late = F.col("late").cast("double")
+    found = plans.late_arrival_predictions(spark, tables).agg(
+        F.count("probability").alias("n"), F.avg((F.col("probability") - late) ** 2).alias("error"), F.avg((base - late) ** 2).alias("plain")
+    ).first()
+    assert found["n"] == flights.filter(place == newest).count()
+    assert found["error"] <= found["plain"]

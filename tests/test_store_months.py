@@ -1,6 +1,9 @@
 """Stored rows with an unreadable date survive loads of other months; odd headers do not stop a load."""
 
+import pytest
+
 from flightstats.schema import DELIVERY_COLUMNS
+from flightstats.sources import store
 from flightstats.sources.landing import header_check
 from flightstats.sources.store import ingest_landing, read_store
 
@@ -24,3 +27,21 @@ def test_null_year_records_of_other_months_stay(spark, scratch):
 def test_header_with_a_name_too_many_is_rejected(spark):
     row = header_check(_lines(spark, "202510", ",".join([*DELIVERY_COLUMNS, "EXTRA"]), "")).first()
     assert (row.accepted, row.first_mismatch, row.fields) == (False, None, len(DELIVERY_COLUMNS) + 1)
+
+
+def test_a_load_that_stopped_is_finished_by_the_next(spark, scratch, monkeypatch):
+    header, record = ",".join(DELIVERY_COLUMNS), "2025,10" + "," * (len(DELIVERY_COLUMNS) - 2)
+    load = lambda month: ingest_landing(spark, _lines(spark, month, header, record), f"{scratch}/store", f"{scratch}/staging")
+    load("202509")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_swap_in", stop)
+        with pytest.raises(RuntimeError):
+            load("202510")
+    assert read_store(spark, f"{scratch}/store").count() == 1
+    load("202511")
+    files = sorted(row.source_file[:6] for row in read_store(spark, f"{scratch}/store").collect())
+    assert files == ["202509", "202510", "202511"]
