@@ -73,3 +73,17 @@ def test_store_loads_read_only_touched_partitions(spark, small_tables, scratch):
     df = store.read_store(spark, path).filter(store.partition_predicate(parts))
     scan = [l for l in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in l][0]
     assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
+
+
+def test_comparing_deliveries_reads_their_months_only(spark, small_tables):
+    from flightstats.plans import landing
+
+    plan = _plan(landing.landing_vs_store_diff(spark, small_tables))
+    assert "StringStartsWith(source_file" in plan
+
+
+def test_daily_measures_read_the_flights_once(spark, small_tables):
+    from flightstats.plans import calendar, network
+
+    for df in (calendar.daily_flight_counts(spark, small_tables), calendar.delay_streaks(spark, small_tables), network.approx_heavy_routes(spark, small_tables)):
+        assert _plan(df).count("FileScan parquet") == 1
