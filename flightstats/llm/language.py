@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Network | N
     The sample is drawn by a hash of the text and of `doc_id`; only a short piece of each text, from a place
     drawn alike, reaches the driver.
     """
-    known = labelled.filter("lang is not null and text rlike '\\\\p{L}'")
+    known = labelled.select("doc_id", "text", "lang").filter("lang is not null and text rlike '\\\\p{L}'")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     # Four times the rows needed pass the first filter, so the ranking sees few rows of a large language.

@@ -209,11 +209,12 @@ def score_texts(texts: DataFrame, prior: float = PRIOR) -> DataFrame:
 
     Tokens are the lower-cased words and an end. `n_known` counts those that the training texts have,
     `base_score` is the log10 probability by smoothed word counts, `score` that of the bigram model. A null text is
-    empty and has its end only. Rows that repeat a doc_id are added up; rows without one only train.
+    empty and has its end only. Rows that repeat a doc_id are added up; rows without one are left out.
     """
     texts = texts.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("training", F.lit(False)).alias("training"))
+    texts = texts.filter("doc_id is not null")
     corpus = survey(texts)
-    pieces = texts.filter("doc_id is not null").mapInArrow(_pieces(corpus), "shard long, " + ", ".join(f"{n} binary" for n in _PIECE[1:]))
+    pieces = texts.mapInArrow(_pieces(corpus), "shard long, " + ", ".join(f"{n} binary" for n in _PIECE[1:]))
     parts = pieces.groupBy("shard").applyInPandas(_scored(corpus, prior), "doc_id long, n_tokens long, n_known long, base double, score double, words long")
     sums = stored(parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score", "words")]), "scores")
     words = (sums.filter("doc_id is null").agg(F.sum("words")).first()[0] or 0) + int((corpus.counts > 0).sum())
