@@ -20,14 +20,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    """One document of each group of near duplicates: the one with the smallest doc_id. Rows without a doc_id
+    stay; rows that repeat one belong to one group."""
     classes = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    classes = stored(classes.filter(F.col("doc_id").isNotNull()), "classes")
-    single = docs.join(classes.filter("kept and rows = 1"), "doc_id", "left_semi")
+    classes = stored(classes.filter(F.col("doc_id").isNotNull() & F.col("kept")), "classes")
+    single = docs.join(classes.filter("rows = 1"), "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
     if classes.filter("rows > 1").isEmpty():
         return single.select(*docs.columns)
-    # Rows that repeat a doc_id belong to one group.
-    return single.unionByName(docs.join(classes.filter("kept and rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    repeated = docs.join(classes.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,9 +44,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that the mix takes, with `copies`, the number of times each is to be read."""
+    """The documents that the mix takes, with `copies`, the number of times each is to be read (a column of that
+    name is replaced)."""
+    docs = docs.drop("copies")
     taken = mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    return docs.join(taken, docs.doc_id.eqNullSafe(taken.doc_id)).select(*[docs[c] for c in docs.columns], "copies")
 
 
 STAGES = [
