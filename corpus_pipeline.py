@@ -22,18 +22,17 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id. Rows without a doc_id
     stay; rows that repeat one belong to one group."""
-    classes = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    classes = stored(classes.filter(F.col("doc_id").isNotNull() & F.col("kept")), "classes")
-    single = docs.join(classes.filter("rows = 1"), "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
-    if classes.filter("rows > 1").isEmpty():
-        return single.select(*docs.columns)
-    repeated = docs.join(classes.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).select(*docs.columns)
+    classes = near_duplicates(docs).filter("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    classes = stored(classes.filter("not kept or rows > 1"), "classes")
+    single, repeated = docs.join(classes, "doc_id", "left_anti").select(*docs.columns), classes.filter("kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    held = benchmark_overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct()
+    held = stored(benchmark_overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct(), "held")
     return docs.join(held, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -47,7 +46,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     """The documents that the mix takes, with `copies`, the number of times each is to be read (a column of that
     name is replaced)."""
     docs = docs.drop("copies")
-    taken = mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = stored(mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")), "taken")
     return docs.join(taken, docs.doc_id.eqNullSafe(taken.doc_id)).select(*[docs[c] for c in docs.columns], "copies")
 
 
