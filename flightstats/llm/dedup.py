@@ -31,6 +31,8 @@ PERMUTATIONS = 150
 BANDS, BAND_VALUES = 40, 5
 #: A pair is confirmed on its full sets if its signatures agree in this share: 3.6 standard errors under 0.75.
 SCREEN = 0.66
+#: Texts are fetched for a document and its most popular neighbour if their signatures agree in this share.
+LIKELY = 0.5
 BLOCK = 1000
 
 _U = np.uint64
@@ -101,6 +103,17 @@ def _linked(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _likely(batch: pa.RecordBatch) -> pa.RecordBatch:
+    one, two = (np.array([np.frombuffer(s, np.uint8) for s in batch.column(c).to_pylist()]) for c in ("signature_a", "signature_b"))
+    return batch.select(["a", "b"]).filter(pa.array((one == two).mean(axis=1) >= LIKELY))
+
+
+def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` whose signatures do not rule out a link."""
+    of = lambda c: signed.select(F.col("doc_id").alias(c), F.col("signature").alias(f"signature_{c}"))
+    return map_slices(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "signature_a", "signature_b"), _likely, "a long, b long").distinct()
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs `a`, `b` whose full shingle sets are similar enough."""
     texts = documents.select("doc_id", "text")
@@ -142,7 +155,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, signature binary"), "signatures")
     full = signed.filter("n_shingles > 0 and doc_id is not null")
     equal = ["digest_a", "digest_b", "n_shingles"]
-    first = full.groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
+    # Short tables are stored before they meet long ones: Spark then knows their size and need not shuffle texts.
+    first = stored(full.groupBy(*equal).agg(F.min("doc_id").alias("first_id")), "originals")
     copies = full.join(first, equal).select("doc_id", "first_id").distinct()
     own = full.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
@@ -156,8 +170,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         crowded.join(leaders, "bucket").groupBy("doc_id", "leader").count().select(F.col("doc_id").alias("a"), "leader", (-F.col("leader.col2")).alias("b")).filter("a <> b"),
         "stars",
     )
-    best = stars.groupBy("a").agg((-F.max("leader")["col2"]).alias("b"))
-    links = stored(confirmed(best, documents), "links")
+    best = stored(stars.groupBy("a").agg((-F.max("leader")["col2"]).alias("b")), "best")
+    links = stored(confirmed(stored(likely(best, own), "likely"), documents), "links")
 
     # Candidates of different components, in blocks of bounded size.
     clusters = components(stars).select("node", F.col("component").alias("cluster"))
@@ -165,13 +179,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = clusters.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_ones = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    opened = stored(
+        members.join(open_ones, "cluster").select("cluster", "node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")),
+        "open",
+    )
     placed = (
-        members.join(open_ones, "cluster")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("cluster", "node", "component", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
-        .join(own.select(F.col("doc_id").alias("node"), "signature").dropDuplicates(["node"]), "node")
-        .join(documents.select(F.col("doc_id").alias("node"), "text"), "node")
+        opened.join(documents.select(F.col("doc_id").alias("node"), "text"), "node")
+        .join(own.join(opened.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "signature").dropDuplicates(["node"]), "node")
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cluster", "node", "component", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "signature", "text")
     )
     more = placed.groupBy("cluster", "one", "other").applyInPandas(_links_across, "a long, b long")
 
