@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from flightstats.llm.tasks import map_slices, stored
 
-#: An element outside articles is template from this number of a host's pages on.
-LEAST_PAGES = 5
+#: An element outside articles is template if it stands on this many different pages of a host, and on this share
+#: of them: a common sentence recurs too, but on far fewer pages than a menu.
+LEAST_PAGES, LEAST_SHARE = 5, 1 / 3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -123,11 +124,12 @@ def main_text(page: str, template: set[int]) -> str:
     return "\n\n".join(blocks)
 
 
-def extract(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+def extract(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """`page_id`, `url` and `text` for every row of `pages` (`page_id`, `url`, `html`).
 
-    The text is empty for null pages and pages without text. Pages without a readable host share one; rows that
-    repeat a page_id count as one page and are all returned. Other columns are ignored.
+    The text is empty for null pages and pages without text. Pages without a readable host share one. Rows of
+    a host with equal html count as one page, so a page under many addresses is no template; all rows are returned.
+    Other columns are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), host.alias("host"))
@@ -135,12 +137,16 @@ def extract(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [template_hashes(page) for page in batch.column("html").to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "hashes"])
-
-    parts = stored(map_slices(rows.select("page_id", "host", "html"), hashes, f"page_id {kind}, host string, hashes array<bigint>"), "page-parts")
-    each = parts.dropDuplicates(["page_id"]).select("page_id", "host", F.explode("hashes").alias("hash"))
-    recurring = each.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= least_pages)
-    template = each.join(recurring, ["host", "hash"]).groupBy("page_id").agg(F.collect_list("hash").alias("template"))
+        return pa.RecordBatch.from_arrays([*map(batch.column, ("page_id", "host", "page")), pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "page", "hashes"])
+
+    hashed = rows.select("page_id", "host", F.xxhash64("html").alias("page"), "html")
+    parts = stored(map_slices(hashed, hashes, f"page_id {kind}, host string, page bigint, hashes array<bigint>"), "page-parts")
+    different = parts.dropDuplicates(["host", "page"])
+    counts = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("pages"))
+    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    recurring = counts.filter(F.col("pages") >= least_pages).join(sizes, "host").filter(F.col("pages") >= least_share * F.col("all_pages"))
+    each = parts.select("page_id", "host", F.explode("hashes").alias("hash"))
+    template = each.join(recurring, ["host", "hash"]).groupBy("page_id").agg(F.collect_set("hash").alias("template"))
 
     def texts(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [main_text(page, set(cut or ())) for page, cut in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]

@@ -127,6 +127,14 @@ def test_page_text_keeps_the_article_only(spark):
     assert found == {i: f"Only {i}" for i in range(6)} | {9: ""}
 
 
+def test_common_sentences_and_copied_pages_are_no_template(spark):
+    often = "<p>See you soon.</p>"
+    rows = [(i, f"http://h.example/{i}", f"<body><div>Menu</div>{often * (i < 6)}<p>Only {i}</p></body>") for i in range(30)]
+    rows += [(100 + i, f"http://copies.example/{i}", "<body><p>One page</p></body>") for i in range(8)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "See you soon.\n\n" * (i < 6) + f"Only {i}" for i in range(30)} | {100 + i: "One page" for i in range(8)}
+
+
 def test_trie_finds_exactly_its_pairs():
     draw = np.random.default_rng(4)
     keys = np.unique((draw.integers(0, 50, 500).astype(np.uint64) << np.uint64(32)) | draw.integers(0, 99, 500).astype(np.uint64))
