@@ -1,8 +1,8 @@
 """The main text of web pages, without what their sites repeat around it.
 
-Every element outside an article is hashed with everything in it, and Spark counts on how many pages of a host
-each hash occurs. What recurs is the site's template and is cut out together with the parts that their tag or
-class names as no part of an article.
+Every element is hashed with everything in it, and Spark counts on how many pages of a host each hash occurs. What
+recurs is the site's template, inside articles too, and is cut out together with the parts that their tag or class
+names as no part of an article.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightstats.llm.tasks import map_slices, stored
 
-#: An element outside articles is template if it stands on this many different pages of a host, and on this share
+#: An element is template if it stands on this many different pages of a host, and on this share
 #: of them: a common sentence recurs too, but on far fewer pages than a menu.
 LEAST_PAGES, LEAST_SHARE = 5, 1 / 3
 
@@ -36,14 +36,12 @@ _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
 
 
 class Element(NamedTuple):
-    """An element of a page: its tag, where it begins and ends, whether its name rules it out, and whether it is
-    in, or holds, an article."""
+    """An element of a page: its tag, where it begins and ends, and whether its name rules it out."""
 
     tag: str
     start: int
     end: int
     unwanted: bool
-    article: bool
 
 
 def _unwanted(tag: str, attributes: str) -> bool:
@@ -56,11 +54,8 @@ def elements(page: str) -> tuple[list[Element], list[re.Match]]:
 
     def close(depth: int, at: int) -> None:
         while len(open_ones) > depth:
-            tag, start, unwanted, article = open_ones.pop()
-            if article and open_ones:
-                open_ones[-1][3] = True
-            inside = article or any(o[0] in ("article", "main") for o in open_ones)
-            found.append(Element(tag, start, at, unwanted, inside))
+            tag, start, unwanted = open_ones.pop()
+            found.append(Element(tag, start, at, unwanted))
 
     for m in marks:
         tag = (m[3] or "").lower()
@@ -75,7 +70,7 @@ def elements(page: str) -> tuple[list[Element], list[re.Match]]:
             if tag in _ENDS_PARAGRAPH and open_ones and open_ones[-1][0] == "p":
                 close(len(open_ones) - 1, m.start())
             if not m[4].rstrip().endswith("/"):
-                open_ones.append([tag, m.start(), _unwanted(tag, m[4]), tag in ("article", "main")])
+                open_ones.append([tag, m.start(), _unwanted(tag, m[4])])
     close(0, len(page))
     return found, marks
 
@@ -86,15 +81,15 @@ def _hash(page: str, e: Element) -> int:
 
 
 def template_hashes(page: str) -> list[int]:
-    """Hashes of the page's elements that could be template: those that neither hold an article nor lie in one."""
-    return sorted({_hash(page, e) for e in elements(page)[0] if not e.article and e.tag not in ("html", "body", "head")})
+    """Hashes of the page's elements that could be template: all but the page itself and its head."""
+    return sorted({_hash(page, e) for e in elements(page)[0] if e.tag not in ("html", "body", "head")})
 
 
 def main_text(page: str, template: set[int]) -> str:
     """The blocks of the article, or of the whole page without one, joined by an empty line."""
     found, marks = elements(page)
     articles = [e for e in found if e.tag == "article"] or [e for e in found if e.tag == "main"]
-    cut = sorted((e.start, e.end) for e in found if e.unwanted or (not e.article and template and _hash(page, e) in template))
+    cut = sorted((e.start, e.end) for e in found if e.unwanted or (template and _hash(page, e) in template))
     blocks, parts, last, cuts = [], [], 0, iter(cut)
     spans, until = sorted((e.start, e.end) for e in articles) or [(0, len(page))], 0
     cut_start, cut_end = next(cuts, (len(page) + 1, 0))

@@ -148,6 +148,13 @@ def test_trie_finds_exactly_its_pairs():
 
 def test_mix_meets_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), None, "ab"[i % 2] if i % 9 else None) for i in range(3000)] + [(4000, None, None, "a")]
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_boxes_repeated_inside_articles_are_template(spark, tag):
+    rows = [(i, f"http://h.example/{i}", f"<body><{tag}><p>Only {i}</p><div class='x1'><p>Read our app</p></div></{tag}></body>") for i in range(6)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Only {i}" for i in range(6)}
+
+
     found = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).toPandas()
     assert len(found) == len(rows) and (found.taken <= 3 * found["size"]).all()
     for _, group in found.groupby("source", dropna=False):
