@@ -8,6 +8,8 @@ Everything runs as built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,19 @@ def _words(text: Column) -> Column:
     return F.when(plain != "", F.split(plain, r"[ \t-\r]+")).otherwise(F.array().cast("array<string>"))
 
 
-def _seeds(words: DataFrame, *keys: str) -> DataFrame:
+def _seeds(words: DataFrame, *keys: str, short: Sequence[int] = ()) -> DataFrame:
     """`keys`, `at` and `seed`: one row per window and mask. A text shorter than the masks has one seed per
-    mask, made of the words it has.
+    mask, made of the words it has; longer texts get the same seeds from windows of each length in `short`.
 
     Shifted copies of the word array are zipped and exploded, so that the hashes are computed in generated code.
     """
-    windows = F.greatest(F.size("words") - len(MASKS[0]) + 1, F.lit(1))
+    windows = F.greatest(F.size("words") - min([len(MASKS[0]), *short]) + 1, F.lit(1))
     counted = sorted({k for mask in MASKS for k, bit in enumerate(mask) if bit == "1"})
     shifted = F.arrays_zip(*[F.slice("words", k + 1, windows).alias(f"w{k}") for k in counted])
     spread = words.filter(F.size("words") > 0).select(*keys, F.posexplode(shifted).alias("at", "window"))
-    seeds = [F.xxhash64(F.lit(n), *[F.col(f"window.w{k}") for k in counted if mask[k] == "1"]) for n, mask in enumerate(MASKS)]
+    # Two lengths can leave a mask with the same words; these are hashed once.
+    masks = sorted({(n, mask[:length].rstrip("0")) for n, mask in enumerate(MASKS) for length in (len(mask), *short)})
+    seeds = [F.xxhash64(F.lit(n), *[F.col(f"window.w{k}") for k in counted if mask[k : k + 1] == "1"]) for n, mask in masks]
     return spread.select(*keys, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
@@ -51,9 +55,11 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least: float
     docs = texts.select("doc_id", _words(F.col("text")).alias("words"))
     items = stored(benchmark.select("item_id", _words(F.col("text")).alias("item")).filter("item_id is not null and size(item) > 0").distinct(), "items")
     # Items with one seed in common share a row, so that a common seed does not multiply the documents' rows.
+    lengths = items.select(F.size("item").alias("n")).filter(F.col("n") < len(MASKS[0])).distinct()
+    short = sorted(row.n for row in lengths.collect())
     wanted = _seeds(items.withColumnRenamed("item", "words"), "item_id", "words").select("item_id", F.col("words").alias("item"), F.col("at").alias("item_at"), "seed")
     known = wanted.select("seed").distinct()
-    hits = stored(_seeds(docs, "doc_id").join(known, "seed").distinct(), "seed-hits")
+    hits = stored(_seeds(docs, "doc_id", short=short).join(known, "seed").distinct(), "seed-hits")
     places = hits.join(wanted, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
     # Only documents with a hit are cut into words again.
     along = places.join(texts, "doc_id").join(items, "item_id").withColumn("words", _words(F.col("text")))

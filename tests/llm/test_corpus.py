@@ -66,6 +66,14 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert {(r.doc_id, r.item_id, r.start, r.matched) for r in found} == {(1, 7, 60, 30), (1, 9, 60, 30), (2, 7, 60, 28), (2, 9, 60, 28)}
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    a, b = _texts(seed=11, n=2)
+    items = [(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in range(1, 10)]
+    docs = [(n, f"{a} {item} {b}") for n, item in items] + [(10 + n, f"{a} {item}") for n, item in items] + [(20 + n, item) for n, item in items]
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.matched) for r in found} == {(k + n, n, start, n) for n, _ in items for k, start in ((0, 60), (10, 60), (20, 0))}
+
+
 @pytest.mark.parametrize(
     "text, kind, found",  # made-up identifiers
     [("write to jo.b@mail.example now", "email", "jo.b@mail.example"), ("é write to jo (at) mail dot example", "email", "jo (at) mail dot example"),
