@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +40,12 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 
 _DIGIT = "|".join(DIGIT_WORDS)
 _SIGN = r"[\[({<]\s{0,3}(?:at|dot|@|\.|punkt|punto|arroba)\s{0,3}[\])}>]"
-#: Something a transducer would change: a sign in brackets, "at ... dot", a run of spelled digits, a look-alike.
+#: Something a transducer would change: a sign in brackets, "at ... dot", a spelled digit.
 _DISGUISE = re.compile(
     rf"(?i:\s{{0,3}}{_SIGN}\s{{0,3}})"
     r"|(?i:(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\.)[a-z0-9-]))|(?i:(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9-]))"
     rf"|(?i:\b(?:{_DIGIT})\b(?:[\s-]+(?=(?:{_DIGIT})\b))?)"
 )
-_WORTH = re.compile(rf"(?i:{_SIGN}|\sdot\s|\b(?:{_DIGIT})[\s-]+(?:{_DIGIT})\b)")
-_FOREIGN = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "\uff01-\uff5e]")
 
 
 def _luhn(digits: str) -> bool:
@@ -71,7 +69,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return [(kind, *m.span()) for kind, start, end in runs for m in _PATTERNS[kind].finditer(text, start, end) if _valid(kind, m[0])]
 
 
-def rewritten(text: str) -> tuple[str, list[int]]:
+def rewritten(text: str) -> tuple[str, Sequence[int]]:
     """The text without disguises, and for each of its characters the place in `text` it came from (and the
     end of `text`)."""
     folded = text.translate(_FOLDED)
@@ -82,13 +80,11 @@ def rewritten(text: str) -> tuple[str, list[int]]:
         out += [folded[last : m.start()], sign]
         places += [*range(last, m.start()), m.start()]
         last = m.end()
-    return "".join(out) + folded[last:], [*places, *range(last, len(text) + 1)]
+    return "".join(out) + folded[last:], [*places, *range(last, len(text) + 1)] if places else range(len(text) + 1)
 
 
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     """Identifiers that show only in the rewritten text, as places of the original."""
-    if not (_WORTH.search(text) or (not text.isascii() and _FOREIGN.search(text))):
-        return []
     clear, places = rewritten(text)
     if clear == text:
         return []

@@ -77,7 +77,12 @@ def test_short_items_are_found_in_long_texts(spark):
 @pytest.mark.parametrize(
     "text, kind, found",  # made-up identifiers
     [("write to jo.b@mail.example now", "email", "jo.b@mail.example"), ("é write to jo (at) mail dot example", "email", "jo (at) mail dot example"),
-     ("call +1 five five five 0 one two three four", "phone", "+1 five five five 0 one two three four"), ("jo@mаil.example", "email", "jo@mаil.example")],
+     ("call +1 five five five 0 one two three four", "phone", "+1 five five five 0 one two three four"), ("jo@mаil.example", "email", "jo@mаil.example"),
+     # Each disguise alone in a text.
+     ("ask jo at mail.example", "email", "jo at mail.example"), ("ask jo@mail dot example", "email", "jo@mail dot example"),
+     ("ask jo [at] mail.example", "email", "jo [at] mail.example"), ("ask jo@mail (punkt) example", "email", "jo@mail (punkt) example"),
+     ("ask ｊｏ@mail.example", "email", "ｊｏ@mail.example"), ("call +1 555 0 one 2 34 five 6", "phone", "+1 555 0 one 2 34 five 6"),
+     ("from 10.0.0.one", "ip", "10.0.0.one"), ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one")],
 )
 def test_personal_data_maps_back_to_the_text(text, kind, found):
     spans = sum(personal_data.all_spans(text), [])
