@@ -14,8 +14,12 @@ from flightstats.llm.tasks import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language can be told; those without text or without a letter go."""
-    found = identify(docs, fit(docs))
+    """Documents whose language can be told; those without text or without a letter go. If no document is labelled,
+    there is nothing to tell languages by, and all others stay."""
+    net = fit(docs)
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, net)
     return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -92,6 +92,12 @@ def test_pages(docs, n):
     assert not n or (found[6].refers_to, found[6].payload_bytes, found[7].record_type, found[1].payload_bytes) == (7, found[7].payload_bytes, "response", 0)
 
 
+def test_unlabelled_documents_stay(docs, n, spark, scratch):
+    found = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), scratch)
+    assert found.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in found.collect()) == ([0, 5, 6, 7, 8, 8] + [100 + k for k in range(20)] + [200 + k for k in range(20)] if n else [])
+
+
 def test_pipeline(docs, n, spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, _prose(10, 60)), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
