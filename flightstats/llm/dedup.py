@@ -29,8 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 PERMUTATIONS = 150
 BANDS, BAND_VALUES = 40, 5
-#: A pair is confirmed on its full sets if its signatures agree in this share: 3.6 standard errors under 0.75.
-SCREEN = 0.66
+#: A pair is confirmed on its full sets if its signatures agree in this share: 6 standard errors under 0.75.
+SCREEN = 0.6
 #: Texts are fetched for a document and its most popular neighbour if their signatures agree in this share.
 LIKELY = 0.5
 BLOCK = 1000

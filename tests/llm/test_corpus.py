@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -55,6 +56,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_unlike_signatures_do_not_hide_a_link():
+    text, one = _texts(n=1)[0], np.zeros(300, np.uint8)
+    other = np.where(np.arange(300) < 189, one, 1).astype(np.uint8)  # 63 % agree
+    rows = pd.DataFrame({"node": [1, 2], "component": [1, 2], "block": 0, "one": 0, "other": 0, "signature": [one.tobytes(), other.tobytes()], "text": text})
+    assert len(dedup._links_across(rows)) == 1
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     texts = _texts(seed=9, n=12)
     item = " ".join(texts[0].split()[5:35])
