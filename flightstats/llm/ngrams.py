@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +32,6 @@ SHARD_TOKENS = 3_000_000
 START, END = np.uint64(1), np.uint64(2)
 #: Words with this share of the training text are spread over shards; there can be 10,000 of them at most.
 FREQUENT = 1e-4
-#: One word in this many is kept to estimate the number of different words.
-_SAMPLE = np.uint64(256)
 
 
 class Trie:
@@ -72,12 +70,12 @@ class Trie:
 
 
 class Corpus(NamedTuple):
-    """What every shard needs to know of the whole training text. `frequent` has the words whose occurrences are
+    """What every shard needs to know of the whole training text. `words` counts the different ones. `frequent` has the words whose occurrences are
     spread over shards, sorted, with their counts."""
 
     tokens: int
     documents: int
-    words: float
+    words: int
     shards: int
     frequent: np.ndarray
     counts: np.ndarray
@@ -99,35 +97,24 @@ def _training(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def survey(texts: DataFrame) -> Corpus:
-    """Counts the training text and finds its frequent words."""
-
-    def count(chosen: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words, _, owner = _tokens(batch)
-            training = _training(batch)
-            found, counts = np.unique(words[training[owner]], return_counts=True)
-            kept = chosen(found, counts)
-            names = np.concatenate([np.arange(3), found[kept].view(np.int64)])
-            numbers = np.concatenate([[len(words), counts.sum(), training.sum()], counts[kept]]).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(len(names)) < 3), pa.array(names), pa.array(numbers)], ["total", "word", "n"])
-
-        return map_slices(texts, run, "total boolean, word long, n long").groupBy("total", "word").agg(F.sum("n").alias("n"))
-
-    # A word with a share of all words has at least that share in some piece.
-    first = stored(count(lambda words, counts: (mixed(words) % _SAMPLE == 0) | (counts >= FREQUENT * counts.sum())), "words")
-    totals = {row.word: row.n for row in first.filter("total").collect()}
+    """Counts the training text and its different words, and finds the frequent ones."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, _, owner = _tokens(batch)
+        training = _training(batch)
+        found, counts = np.unique(words[training[owner]], return_counts=True)
+        names = np.concatenate([np.arange(3), found.view(np.int64)])
+        numbers = np.concatenate([[len(words), counts.sum(), training.sum()], counts]).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(names)) < 3), pa.array(names), pa.array(numbers)], ["total", "word", "n"])
+
+    counted = stored(map_slices(texts, run, "total boolean, word long, n long").groupBy("total", "word").agg(F.sum("n").alias("n")), "words")
+    totals = {row.word: row.n for row in counted.filter("total").collect()}
     everything, tokens, documents = (totals.get(k, 0) for k in range(3))
-    likely = first.filter(~F.col("total") & (F.col("n") >= FREQUENT * tokens / 2)).select("word").collect()
-    names = np.sort(np.array([row.word for row in likely], dtype=np.int64).view(np.uint64))
-    exact = {row.word: row.n for row in count(lambda words, counts: np.isin(words, names)).filter(~F.col("total")).collect()} if len(names) else {}
-
-    def sampled(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = batch.column("word").to_numpy().view(np.uint64)
-        return pa.RecordBatch.from_arrays([pa.array([int((mixed(words) % _SAMPLE == 0).sum())])], ["n"])
-
-    words = map_slices(first.filter(~F.col("total")).select("word"), sampled, "n long").agg(F.sum("n")).first()[0] or 0
-    counts = np.array([exact.get(int(w), 0) for w in names.view(np.int64)], dtype=np.int64)
-    return Corpus(tokens, documents, max(1, words) * int(_SAMPLE), max(1, -(-everything // SHARD_TOKENS)), names, counts)
+    words = counted.filter(~F.col("total"))
+    frequent = words.filter(F.col("n") >= FREQUENT * tokens).collect()
+    names, counts = np.array([row.word for row in frequent], dtype=np.int64).view(np.uint64), np.array([row.n for row in frequent], dtype=np.int64)
+    order = np.argsort(names)
+    return Corpus(tokens, documents, words.count(), max(1, -(-everything // SHARD_TOKENS)), names[order], counts[order])
 
 
 def _among(sorted_names: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,9 +183,8 @@ def _scored(corpus: Corpus, prior: float):
             score[part] = np.where(known, value, np.log10(chance)[word[part]]) + as_context[word[part]]
         total = lambda x: np.bincount(owner, x, minlength=len(ids))
         found = pd.DataFrame({"doc_id": ids, "n_tokens": np.bincount(owner, minlength=len(ids)), "n_known": total((counts > 0)[word]).astype(np.int64),
-                              "base": total(np.log10(counts + 0.1)[word]), "score": total(score), "words": 0})
-        found = found.groupby("doc_id", as_index=False).sum()
-        return pd.concat([found, pd.DataFrame({"doc_id": [None], "words": [int(((counts > 0) & ~frequent).sum())]})]).astype({c: "Int64" for c in ("doc_id", "n_tokens", "n_known", "words")})
+                              "base": total(np.log10(counts + 0.1)[word]), "score": total(score)})
+        return found.groupby("doc_id", as_index=False).sum()
 
     return run
 
@@ -215,11 +201,10 @@ def score_texts(texts: DataFrame, prior: float = PRIOR) -> DataFrame:
     texts = texts.filter("doc_id is not null")
     corpus = survey(texts)
     pieces = texts.mapInArrow(_pieces(corpus), "shard long, " + ", ".join(f"{n} binary" for n in _PIECE[1:]))
-    parts = pieces.groupBy("shard").applyInPandas(_scored(corpus, prior), "doc_id long, n_tokens long, n_known long, base double, score double, words long")
-    sums = stored(parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score", "words")]), "scores")
-    words = (sums.filter("doc_id is null").agg(F.sum("words")).first()[0] or 0) + int((corpus.counts > 0).sum())
-    normal = math.log10(corpus.tokens + 0.1 * (words + 1))
-    return sums.filter("doc_id is not null").select(
+    parts = pieces.groupBy("shard").applyInPandas(_scored(corpus, prior), "doc_id long, n_tokens long, n_known long, base double, score double")
+    sums = stored(parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]), "scores")
+    normal = math.log10(corpus.tokens + 0.1 * (corpus.words + 1))
+    return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), (F.col("base") - F.col("n_tokens") * normal).alias("base_score"), "score"
     )
 

@@ -156,6 +156,21 @@ def test_common_sentences_and_copied_pages_are_no_template(spark):
     assert found == {i: "See you soon.\n\n" * (i < 6) + f"Only {i}" for i in range(30)} | {100 + i: "One page" for i in range(8)}
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_boxes_repeated_inside_articles_are_template(spark, tag):
+    rows = [(i, f"http://h.example/{i}", f"<body><{tag}><p>Only {i}</p><div class='x1'><p>Read our app</p></div></{tag}></body>") for i in range(6)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Only {i}" for i in range(6)}
+
+
+def test_training_words_are_counted_exactly(spark):
+    texts = _texts(seed=6, n=8)
+    rows = [(i, text, i < 5) for i, text in enumerate(texts)]
+    corpus = ngrams.survey(spark.createDataFrame(rows, "doc_id long, text string, training boolean"))
+    # The end of a text counts as a word.
+    assert (corpus.tokens, corpus.documents, corpus.words) == (5 * 61, 5, len(set(" ".join(texts[:5]).split())) + 1)
+
+
 def test_trie_finds_exactly_its_pairs():
     draw = np.random.default_rng(4)
     keys = np.unique((draw.integers(0, 50, 500).astype(np.uint64) << np.uint64(32)) | draw.integers(0, 99, 500).astype(np.uint64))
@@ -169,13 +184,6 @@ def test_trie_finds_exactly_its_pairs():
 
 def test_mix_meets_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), None, "ab"[i % 2] if i % 9 else None) for i in range(3000)] + [(4000, None, None, "a")]
-@pytest.mark.parametrize("tag", ["article", "main"])
-def test_boxes_repeated_inside_articles_are_template(spark, tag):
-    rows = [(i, f"http://h.example/{i}", f"<body><{tag}><p>Only {i}</p><div class='x1'><p>Read our app</p></div></{tag}></body>") for i in range(6)]
-    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"Only {i}" for i in range(6)}
-
-
     found = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).toPandas()
     assert len(found) == len(rows) and (found.taken <= 3 * found["size"]).all()
     for _, group in found.groupby("source", dropna=False):
