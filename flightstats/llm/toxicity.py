@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstats.llm.tasks import map_slices
@@ -113,25 +113,22 @@ def train(texts: list[str], toxic: list[int]) -> Model:
     return Model(*weights)
 
 
-def fit(labelled: DataFrame, toxic: int = TRAINING_TOXIC, clean: int = TRAINING_CLEAN) -> Model | None:
-    """Learns from `text` and `toxic` (0 or 1) of a bounded sample of each class; None if one of them has no text.
+def fit(documents: DataFrame, labels: DataFrame, toxic: int = TRAINING_TOXIC, clean: int = TRAINING_CLEAN) -> Model | None:
+    """Learns from the texts of `documents` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`, 0 or 1) draws; None if
+    a class has no text.
 
-    The sample is drawn by a hash of `doc_id` and the text. At most `TRAINING_CHARACTERS` of a text, from a place drawn
-    alike, reach the driver.
+    The bounded sample of each class is drawn by a hash of `doc_id` from the labels alone, so no text moves but those
+    drawn. At most `TRAINING_CHARACTERS` of each, from a place drawn alike, reach the driver. Rows without a label or
+    doc_id teach nothing, repeated ones count once.
     """
-    known = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1) and text rlike '[\\\\p{L}\\\\p{N}]'")
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
-    counts = {row.toxic: row.n for row in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2:
-        return None
-    wanted = F.when(F.col("toxic") == 1, toxic).otherwise(clean)
-    # Three times the rows needed pass the first filter, so that the ranking sees few rows of a large class.
-    share = F.when(F.col("toxic") == 1, 3 * toxic / counts[1]).otherwise(3 * clean / counts[0])
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null").dropDuplicates(["doc_id"])
+    drawn = lambda label, n: known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(n)
+    sample = F.broadcast(drawn(1, toxic).unionByName(drawn(0, clean)))
     start = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - TRAINING_CHARACTERS, F.lit(1))).cast("int") + 1
-    pieces = known.filter(drawn < (1 << 30) * share).select("toxic", drawn.alias("drawn"), F.substring("text", start, F.lit(TRAINING_CHARACTERS)).alias("piece"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("drawn", "piece"))
-    rows = pieces.withColumn("place", place).filter(F.col("place") <= wanted).orderBy("toxic", "place").select("piece", "toxic").collect()
-    return train([row.piece for row in rows], [row.toxic for row in rows])
+    pieces = documents.select("doc_id", F.substring("text", start, F.lit(TRAINING_CHARACTERS)).alias("piece")).join(sample, "doc_id")
+    rows = pieces.groupBy("doc_id", "toxic").agg(F.max("piece").alias("piece")).orderBy("doc_id").collect()
+    rows = [row for row in rows if _WORD.search(row.piece or "")]
+    return train([row.piece for row in rows], [row.toxic for row in rows]) if len({row.toxic for row in rows}) == 2 else None
 
 
 def _pieces(texts: list[str]) -> Iterator[tuple[str, np.ndarray]]:
@@ -201,5 +198,5 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    model = fit(documents.join(labels.filter(~held_out), "doc_id"))
+    model = fit(documents, labels.filter(~held_out))
     return with_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
