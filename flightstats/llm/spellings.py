@@ -20,7 +20,7 @@ from flightstats.llm.tasks import stored
 LETTERS = r"A-Za-zÀ-ÿ"
 LEAST_LENGTH, LEAST_COUNT, TIMES = 7, 2, 10
 #: Words whose trie one task numbers, and pairs that one task compares.
-PART_WORDS, PART_PAIRS = 200_000, 4_000_000
+PART_WORDS, PART_PAIRS = 50_000, 1_000_000
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WITHOUT, _WITHOUT_FIRST, _WHOLE = 0, 1, 2
 
