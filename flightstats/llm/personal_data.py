@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from flightstats.llm.tasks import map_slices
 
 KINDS = ("email", "ip", "card", "phone")
+#: No pattern tries the same characters again and again, so the time grows with the text's length. An address is found
+#: from its "@", and takes the run of `_LOCAL` before it.
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "email": re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Every match lies in one such run of characters.
-_MAIL_RUN = re.compile(r"[A-Za-z0-9._%+-]*@[A-Za-z0-9._%+@-]*")
+_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+#: Every match of the other patterns lies in one such run of characters.
 _NUMBER_RUN = re.compile(r"[0-9+][0-9\x20().-]{6,}")
 
 #: Letters that look like an ASCII letter, and that letter.
@@ -38,13 +41,22 @@ LOOK_ALIKES = {
 _FOLDED = str.maketrans(LOOK_ALIKES | {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)})
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
+#: Ends of host names that make a plain "at" part of an address: common domains, countries, and names kept for examples.
+TOP_DOMAINS = (
+    "com org net edu gov mil int info biz name pro app dev online shop site cloud tech blog eu"
+    " ar at au be bg br ca ch cl cn co cz de dk ee es fi fr gr hk hr hu id ie il in io is it jp kr lt lu lv mx my nl no nz pe ph pl pt ro rs ru se sg"
+    " si sk th tr tw ua uk us vn za"
+    " example invalid localhost test"
+).split()
+
 _DIGIT = "|".join(DIGIT_WORDS)
+_HOST = rf"(?:[a-z0-9-]{{1,63}}(?:\s{{1,3}}dot\s{{1,3}}|\.)){{1,5}}(?:{'|'.join(TOP_DOMAINS)})(?![a-z0-9-]|\.[a-z0-9])"
 _SIGN = r"[\[({<]\s{0,3}(?:at|dot|@|\.|punkt|punto|arroba)\s{0,3}[\])}>]"
-#: Something a transducer would change: a sign in brackets, "at ... dot", a spelled digit.
+#: Something a transducer would change: a sign in brackets, "at" before a host name, "dot", a spelled digit.
 _DISGUISE = re.compile(
     rf"(?i:\s{{0,3}}{_SIGN}\s{{0,3}})"
-    r"|(?i:(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\.)[a-z0-9-]))|(?i:(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9-]))"
-    rf"|(?i:\b(?:{_DIGIT})\b(?:[\s-]+(?=(?:{_DIGIT})\b))?)"
+    rf"|(?i:(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?={_HOST}))|(?i:(?<=[a-z0-9])\s{{1,3}}dot\s{{1,3}}(?=[a-z0-9-]))"
+    rf"|(?i:\b(?:{_DIGIT})\b(?:[\s-]{{1,3}}(?=(?:{_DIGIT})\b))?)"
 )
 
 
@@ -62,11 +74,13 @@ def _valid(kind: str, found: str) -> bool:
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of every identifier written plainly: leftmost, without overlaps within a kind."""
-    runs = []
-    if "@" in text:
-        runs += [("email",) + m.span() for m in _MAIL_RUN.finditer(text)]
-    runs += [(kind,) + m.span() for m in _NUMBER_RUN.finditer(text) for kind in KINDS[1:]]
-    return [(kind, *m.span()) for kind, start, end in runs for m in _PATTERNS[kind].finditer(text, start, end) if _valid(kind, m[0])]
+    spans, last = [], 0
+    for m in _PATTERNS["email"].finditer(text):
+        if m.start() > last and text[m.start() - 1] in _LOCAL:
+            spans.append(("email", last + len(text[last : m.start()].rstrip(_LOCAL)), m.end()))
+            last = m.end()
+    runs = [(kind, *m.span()) for m in _NUMBER_RUN.finditer(text) for kind in KINDS[1:]]
+    return spans + [(kind, *m.span()) for kind, start, end in runs for m in _PATTERNS[kind].finditer(text, start, end) if _valid(kind, m[0])]
 
 
 def rewritten(text: str) -> tuple[str, Sequence[int]]:
@@ -103,7 +117,10 @@ def all_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[
     """Plain spans, and disguised ones that overlap no plain one of their kind; by kind, then start."""
     order = lambda s: (KINDS.index(s[0]), s[1])
     plain = sorted(plain_spans(text or ""), key=order)
-    more = [s for s in disguised_spans(text or "") if not any(s[0] == p[0] and s[1] < p[2] and p[1] < s[2] for p in plain)]
+    ends = {kind: [p[2] for p in plain if p[0] == kind] for kind in KINDS}
+    starts = {kind: [p[1] for p in plain if p[0] == kind] + [len(text or "") + 1] for kind in KINDS}
+    # The first plain span that ends behind a disguised one's start must also begin behind its end.
+    more = [s for s in disguised_spans(text or "") if starts[s[0]][bisect_left(ends[s[0]], s[1] + 1)] >= s[2]]
     return plain, sorted(more, key=order)
 
 
