@@ -199,3 +199,11 @@ def test_language_of_held_out_texts(spark):
     net = language.fit(spark.createDataFrame(rows[:80], DOCS))
     found = language.identify(spark.createDataFrame(rows[80:] + [(900, None, "xx", "s"), (901, "12 !", "xx", "s")], DOCS), net).collect()
     assert [r.lang_pred for r in found] == [r[2] for r in rows[80:]] + ["und", "und"]
+
+
+def test_small_hosts_lose_their_menu_and_keep_common_sentences(spark):
+    common = "<p>This sentence stands in every article of the host.</p>"
+    rows = [(10 * n + i, f"http://h{n}.example/{i}", f"<body><div>Start | Shop</div><p>Only {i}</p></body>") for n in (3, 4) for i in range(n)]
+    rows += [(100 + i, f"http://a.example/{i}", f"<body><div>Start</div><article>{common}<p>Only {i}</p></article></body>") for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {10 * n + i: f"Only {i}" for n in (3, 4) for i in range(n)} | {100 + i: f"This sentence stands in every article of the host.\n\nOnly {i}" for i in range(5)}
