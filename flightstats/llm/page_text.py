@@ -1,8 +1,9 @@
 """The main text of web pages, without what their sites repeat around it.
 
-A page is read once, into blocks of text and the elements around them. Every element is hashed with everything in it,
-and Spark counts on how many pages of a host each hash occurs. What recurs is the site's template, inside articles too.
-It is left out, like the parts that their tag or class names as no part of an article.
+A page is read into blocks of text and the elements around them. Every element is hashed with everything in it, and Spark
+counts on how many pages of a host each hash occurs. What recurs is the site's template, inside articles too. It is left
+out, like the parts that their tag or class names as no part of an article. Only hashes are kept between the two steps:
+to read a page again costs less than to store its text.
 """
 
 from __future__ import annotations
@@ -140,35 +141,29 @@ def extract(pages: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
 
     The text is empty for null pages and pages without text. Pages without a readable host share one. Rows of
     a host with equal html count as one page, so a page under many addresses is no template; all rows are returned.
-    Other columns are ignored.
+    Rows without a page_id keep the template. Other columns are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    source = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    rows = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), F.xxhash64(source).alias("page"), source.alias("html"))
+    rows = pages.select("page_id", F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    types = {"texts": pa.list_(pa.string()), "inside": pa.list_(pa.int32()), "hashes": pa.list_(pa.int64()), "parents": pa.list_(pa.int32())}
-
-    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = list(zip(*[read_page(page) for page in batch.column("html").to_pylist()]))
-        names = ["page_id", "url", "host", "page"]
-        return pa.RecordBatch.from_arrays([*map(batch.column, names), *[pa.array(c, t) for c, t in zip(found, types.values())]], [*names, *types])
-
-    schema = f"page_id {kind}, url string, host string, page bigint, texts array<string>, inside array<int>, hashes array<bigint>, parents array<int>"
-    # `row` tells apart rows that repeat a page_id.
-    parts = stored(map_slices(rows, read, schema).withColumn("row", F.monotonically_increasing_id()), "page-parts")
-    boxes = parts.select("row", "host", "page", F.explode(F.array_distinct(F.filter("hashes", lambda h: h != 0))).alias("hash"))
-    different = parts.select("host", "page").distinct()
-    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    counts = boxes.select("host", "page", "hash").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("pages"))
+
+    def boxes(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [sorted({*read_page(page).hashes} - {0}) for page in batch.column("html").to_pylist()]
+        return pa.RecordBatch.from_arrays([*map(batch.column, ("page_id", "host", "page")), pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "page", "hashes"])
+
+    hashed = rows.select("page_id", host.alias("host"), F.xxhash64("html").alias("page"), "html")
+    parts = stored(map_slices(hashed, boxes, f"page_id {kind}, host string, page bigint, hashes array<bigint>"), "page-boxes")
+    sizes = parts.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    counts = parts.select("host", "page", F.explode("hashes").alias("hash")).distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("pages"))
     recurring = counts.filter("pages > 1").join(sizes, "host").filter(F.col("pages") - 1 >= least_share * (F.col("all_pages") + 1))
-    template = boxes.join(recurring, ["host", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("template"))
+    each = parts.select("page_id", "host", F.explode("hashes").alias("hash"))
+    template = each.join(recurring, ["host", "hash"]).groupBy("page_id").agg(F.collect_set("hash").alias("template"))
 
     def texts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = [batch.column(name).to_pylist() for name in (*types, "template")]
-        found = [join_blocks(Page(*page), set(cut or ())) for *page, cut in zip(*columns)]
+        found = [main_text(page, set(cut or ())) for page, cut in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
         return pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
-    return map_slices(parts.join(template, "row", "left").select("page_id", "url", *types, "template"), texts, f"page_id {kind}, url string, text string")
+    return map_slices(rows.join(template, "page_id", "left").select("page_id", "url", "html", "template"), texts, f"page_id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
