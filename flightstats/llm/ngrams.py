@@ -29,6 +29,9 @@ from flightstats.llm.tokens import hashed_words, mixed
 
 PRIOR = 50.0
 SHARD_TOKENS = 3_000_000
+#: A task works through up to `TASK_SHARDS` shards and adds up what they say of a document, for `HELD_DOCUMENTS` at a
+#: time. There are `LEAST_TASKS` of them at least, so the rows they pass on grow with the documents.
+TASK_SHARDS, LEAST_TASKS, HELD_DOCUMENTS = 64, 12, 2_000_000
 START, END = np.uint64(1), np.uint64(2)
 #: Words with this share of the training text are spread over shards; there can be 10,000 of them at most.
 FREQUENT = 1e-4
@@ -114,7 +117,7 @@ def survey(texts: DataFrame) -> Corpus:
     frequent = words.filter(F.col("n") >= FREQUENT * tokens).collect()
     names, counts = np.array([row.word for row in frequent], dtype=np.int64).view(np.uint64), np.array([row.n for row in frequent], dtype=np.int64)
     order = np.argsort(names)
-    return Corpus(tokens, documents, words.count(), max(1, -(-everything // SHARD_TOKENS)), names[order], counts[order])
+    return Corpus(tokens, documents, words.count(), max(LEAST_TASKS, -(-everything // SHARD_TOKENS)), names[order], counts[order])
 
 
 def _among(sorted_names: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +192,31 @@ def _scored(corpus: Corpus, prior: float):
     return run
 
 
+def _added_up(corpus: Corpus, prior: float):
+    """Scores a task's shards one after another, as they come in order, and adds up the documents' sums."""
+    scored = _scored(corpus, prior)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, waiting, shard = pd.DataFrame(), [], None
+
+        def added() -> pd.DataFrame:
+            return pd.concat([total, scored(pd.concat(waiting))]).groupby("doc_id", as_index=False).sum()
+
+        for batch in batches:
+            for number, rows in batch.groupby("shard"):
+                if waiting and number != shard:
+                    total, waiting = added(), []
+                    if len(total) > HELD_DOCUMENTS:
+                        yield total
+                        total = pd.DataFrame()
+                shard = number
+                waiting.append(rows)
+        if waiting:
+            yield added()
+
+    return run
+
+
 def score_texts(texts: DataFrame, prior: float = PRIOR) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score` of every document of `texts`
     (`doc_id`, `text`, `training`), with a model of those marked as `training`.
@@ -201,7 +229,9 @@ def score_texts(texts: DataFrame, prior: float = PRIOR) -> DataFrame:
     texts = texts.filter("doc_id is not null")
     corpus = survey(texts)
     pieces = texts.mapInArrow(_pieces(corpus), "shard long, " + ", ".join(f"{n} binary" for n in _PIECE[1:]))
-    parts = pieces.groupBy("shard").applyInPandas(_scored(corpus, prior), "doc_id long, n_tokens long, n_known long, base double, score double")
+    tasks = max(LEAST_TASKS, -(-corpus.shards // TASK_SHARDS))
+    dealt = pieces.repartitionById(tasks, (F.col("shard") % tasks).cast("int")).sortWithinPartitions("shard")
+    parts = dealt.mapInPandas(_added_up(corpus, prior), "doc_id long, n_tokens long, n_known long, base double, score double")
     sums = stored(parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]), "scores")
     normal = math.log10(corpus.tokens + 0.1 * (corpus.words + 1))
     return sums.select(
