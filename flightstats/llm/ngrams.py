@@ -31,7 +31,7 @@ PRIOR = 50.0
 SHARD_TOKENS = 3_000_000
 #: A task works through up to `TASK_SHARDS` shards and adds up what they say of a document, for `HELD_DOCUMENTS` at a
 #: time. There are `LEAST_TASKS` of them at least, so the rows they pass on grow with the documents.
-TASK_SHARDS, LEAST_TASKS, HELD_DOCUMENTS = 64, 12, 2_000_000
+TASK_SHARDS, LEAST_TASKS, HELD_DOCUMENTS = 16, 12, 2_000_000
 START, END = np.uint64(1), np.uint64(2)
 #: Words with this share of the training text are spread over shards; there can be 10,000 of them at most.
 FREQUENT = 1e-4
