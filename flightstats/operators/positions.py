@@ -1,12 +1,15 @@
-"""Where aircraft are between their flights: the last known airport, and how many stand at an airport at once.
+"""Where aircraft are between their flights: the last known airport, and how many stand at an airport at once; and how
+many different aircraft carriers use.
 
-Both follow one aircraft or airport through time.  The time is cut into slots of a day, so that a busy airport or a
+The first two follow one aircraft or airport through time.  The time is cut into slots of a day, so that a busy airport or a
 placeholder tail number with a large share of all rows is spread over many tasks: each slot is worked through by
 itself, and one summary row per slot carries over what the slots before it left behind.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,3 +105,31 @@ def airport_parking_peaks(records: DataFrame) -> DataFrame:
     return counted.groupBy("airport_id").agg(F.sum("begun").alias("stays"), peak.alias("peak")).select(
         "airport_id", "stays", F.col("peak.parked").alias("peak_aircraft"), _timestamp(-F.col("peak.back")).alias("peak_at")
     )
+
+
+def fleet_use(records: DataFrame) -> DataFrame:
+    """Different aircraft and operated flights at all eight levels of carrier, origin airport and month.
+
+    A column that a level doesn't tell apart is NULL and stands for all.  Records that lack a value count only at levels
+    without that column.  Records are first counted per aircraft, so that a level's aircraft are counted from one row
+    each, in one reading of the records.
+    """
+    levels = ["carrier", "airport_id", "month"]
+    flights = (
+        records.filter(is_operated())
+        .select(
+            "record_id",
+            trim_code("TAIL_NUM").alias("aircraft"),
+            F.col("OP_UNIQUE_CARRIER").alias("carrier"),
+            F.col("ORIGIN_AIRPORT_ID").alias("airport_id"),
+            F.struct("YEAR", "MONTH", F.lit(1).alias("DAY")).alias("begun"),
+        )
+        .filter(F.col("aircraft") != "")
+        .dropDuplicates(["record_id"])
+        .withColumn("month", flight_date("begun.YEAR", "begun.MONTH", "begun.DAY"))
+    )
+    counted = flights.groupBy(*levels, "aircraft").agg(F.count(F.lit(1)).alias("flights"))
+    sets = [[*chosen, "aircraft"] for n in range(4) for chosen in combinations(levels, n)]
+    missing = [(F.grouping(c) == 0) & F.col(c).isNull() for c in levels]
+    each = counted.groupingSets(sets, *levels, "aircraft").agg(F.sum("flights").alias("flights"), (missing[0] | missing[1] | missing[2]).alias("missing"))
+    return each.filter("not missing").groupBy(*levels).agg(F.count(F.lit(1)).alias("aircraft"), F.sum("flights").alias("flights"))

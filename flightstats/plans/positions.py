@@ -43,6 +43,15 @@ SELECT airport_id, stays, parked AS peak_aircraft, moment AT TIME ZONE 'UTC' AS
 FROM peaks JOIN (SELECT airport_id, count(*) AS stays FROM stays GROUP BY ALL) USING (airport_id)
 """
 
+FLEET_USE_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT ON (record_id) OP_UNIQUE_CARRIER AS carrier, ORIGIN_AIRPORT_ID AS airport_id, {valid_date(d="1")} AS month, upper({_TAIL}) AS aircraft
+  FROM extended_flights WHERE {OPERATED} AND {_TAIL} <> '')
+SELECT carrier, airport_id, month, count(DISTINCT aircraft) AS aircraft, count(*) AS flights
+FROM f GROUP BY CUBE (carrier, airport_id, month)
+HAVING NOT (grouping(carrier) = 0 AND carrier IS NULL) AND NOT (grouping(airport_id) = 0 AND airport_id IS NULL) AND NOT (grouping(month) = 0 AND month IS NULL)
+"""
+
 
 def aircraft_last_position(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.aircraft_last_position(read_table(spark, sf_dir, "extended_flights"))
@@ -50,3 +59,7 @@ def aircraft_last_position(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def airport_parking_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.airport_parking_peaks(read_table(spark, sf_dir, "extended_flights"))
+
+
+def fleet_use(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ops.fleet_use(read_table(spark, sf_dir, "extended_flights"))
