@@ -1,10 +1,11 @@
 """Mixing sources to target weights by pivotal rounding.
 
 A source's target divided by its size is the expected number of copies of each of its documents. The whole part
-is certain; the fractional parts are settled in pairs: words move at random from one document's share to the
-other's until one of them is none or a full copy. That keeps the expected number of words in every step, so a
-source misses its target by less than one document. Blocks of documents are settled in parallel, each leaves one
-open document, and these meet again in the next level of a reduction tree.
+is certain; the fractional parts are settled in pairs: words move at random from one share to another until one
+of them is none or a full copy. The longest document comes first, and its partner is the common share of all shorter
+ones, so these make up for every long document that is drawn or left out. Each step keeps the number of words.
+Blocks of documents are settled in parallel, each leaves its shortest one open, and these meet again in the next
+level of a reduction tree. The last level is drawn several times; the draw nearest to the target counts.
 """
 
 from __future__ import annotations
@@ -23,36 +24,51 @@ from flightstats.llm.tokens import word_counts
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK = 1000
+#: Draws of the last level, of which the one nearest to the target counts.
+DRAWS = 32
 
 
 def settle(sizes: np.ndarray, shares: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Settles all shares but one at 0 or 1, keeping the sum of share times size."""
-    shares, draws, one = shares.astype(float).copy(), random.random(len(shares)), -1
-    for other in np.flatnonzero((shares > 0) & (shares < 1) & (sizes > 0)).tolist():
-        if one < 0:
-            one = other
-            continue
-        a, b = sizes[one], sizes[other]
-        up, down = min((1 - shares[one]) * a, shares[other] * b), min(shares[one] * a, (1 - shares[other]) * b)
-        moved = up if draws[other] * (up + down) < down else -down
-        shares[one], shares[other] = shares[one] + moved / a, shares[other] - moved / b
-        for k in (one, other):
-            if min(shares[k], 1 - shares[k]) < 1e-9:
-                shares[k] = round(shares[k])
-        one = next((k for k in (one, other) if 0 < shares[k] < 1), -1)
-    return shares
+    """Settles the shares at 0 or 1, keeping the sum of share times size. `sizes` must fall; the last share stays
+    open, as does that of a document which all shorter ones together cannot make up for. Equal shares, as all
+    documents of a source have at first, are each document's chance to be taken; unequal ones hold in sum."""
+    shares = shares.astype(float)
+    undecided = np.flatnonzero((shares > 0) & (shares < 1) & (sizes > 0))
+    size, share = sizes[undecided].astype(float), shares[undecided]
+    # Words of all shorter documents, and how many of them are taken so far.
+    words, wanted = (np.append(np.cumsum(x[::-1])[::-1][1:], 0) for x in (size, size * share))
+    draws = random.random(len(size))
+    # The shares of documents not yet met have all become `scale * share + shift`.
+    scale, shift = 1.0, 0.0
+    for k in range(len(size)):
+        one, taken = scale * share[k] + shift, scale * wanted[k] + shift * words[k]
+        free = words[k] - taken
+        up, down = min((1 - one) * size[k], taken), min(one * size[k], free)
+        if min(up, down) <= 0:
+            pass  # Shorter ones are all settled: nothing can move both ways.
+        elif draws[k] * (up + down) < down:
+            one, left = one + up / size[k], 1 - up / taken
+            scale, shift = scale * left, shift * left
+        else:
+            one, left = one - down / size[k], 1 - down / free
+            scale, shift = scale * left, 1 - (1 - shift) * left
+        shares[undecided[k]] = one
+    near = np.round(shares)
+    return np.where(np.abs(shares - near) < 1e-9, near, shares)
 
 
 def _settled(level: int, final: bool):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        # Long documents come first, so that a short one stays open.
         rows = rows.sort_values(["size", "doc_id"], ascending=False, kind="stable")
         source = rows["source"].iloc[0]
         seed = [level, int(rows["block"].iloc[0]), 0 if source is None else 1 + zlib.crc32(source.encode())]
         random = np.random.default_rng(seed)
-        shares = settle(rows["size"].to_numpy(), rows["share"].to_numpy(), random)
+        sizes, wanted = rows["size"].to_numpy(), rows["share"].to_numpy()
         if final:
-            shares = (random.random(len(shares)) < shares).astype(float)
+            draws = [(random.random(len(sizes)) < settle(sizes, wanted, random)).astype(float) for _ in range(DRAWS)]
+            shares = min(draws, key=lambda drawn: abs(((drawn - wanted) * sizes).sum()))
+        else:
+            shares = settle(sizes, wanted, random)
         return rows.assign(share=shares, block=rows["block"] // BLOCK)
 
     return run

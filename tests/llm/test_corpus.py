@@ -191,6 +191,32 @@ def test_mix_meets_targets(spark):
     assert found.groupby("source", dropna=False).target.first().sum() == pytest.approx(found["size"].sum())
 
 
+def test_settled_shares_keep_their_words():
+    draw = np.random.default_rng(3)
+    for n in (0, 1, 2, 5, 300):
+        sizes, shares = np.sort(draw.integers(0, 500, n))[::-1], draw.random(n)
+        found = np.array([mixing.settle(sizes, shares, draw) for _ in range(2000)])
+        assert np.allclose((found * sizes).sum(axis=1), (shares * sizes).sum()) and ((found >= 0) & (found <= 1)).all()
+        # Of equal shares, every document keeps its own on average.
+        equal = np.array([mixing.settle(sizes, np.full(n, 0.3), draw) for _ in range(2000)])
+        assert n == 0 or np.abs(equal.mean(axis=0) - 0.3).max() < 0.06
+
+
+def test_small_sources_with_one_long_document_meet_their_targets(spark):
+    draw = random.Random(12)
+    sizes = [(source, size) for source in "abcdef" for size in [4000] + [draw.randrange(20, 300) for _ in range(40)]]
+    rows = [(i, "w " * size, None, source) for i, (source, size) in enumerate(sizes)]
+    table = spark.createDataFrame(rows, DOCS)
+    found = mixing.mix_sources(table).toPandas()
+    totals = found.groupby("source")
+    # Six sources weigh 5, 2, 1, 5, 2, 1; none is large enough for three times its size to matter.
+    expected = pd.Series([5, 2, 1, 5, 2, 1], list("abcdef")) / 16 * found["size"].sum()
+    assert np.allclose(totals.target.first(), expected) and (totals["size"].sum() * 3 > expected).all()
+    assert (np.abs(totals.taken.sum() / expected - 1) < 0.02).all()
+    again = mixing.mix_sources(table.repartition(5)).toPandas()
+    assert again.set_index("doc_id").taken.sort_index().equals(found.set_index("doc_id").taken.sort_index())
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(8)
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["ßen", "sch", "ung", "ver"]}
