@@ -82,6 +82,18 @@ def test_short_items_are_found_in_long_texts(spark):
     assert {(r.doc_id, r.item_id, r.start, r.matched) for r in found} == {(k + n, n, start, n) for n, _ in items for k, start in ((0, 60), (10, 60), (20, 0))}
 
 
+def test_excerpts_and_items_with_inserted_words_are_found(spark):
+    long, other, around = (" ".join(_texts(seed=seed, n=1, words=n)) for seed, n in ((21, 400), (22, 400), (23, 300)))
+    words, short = long.split(), _texts(seed=24, n=1, words=40)[0].split()
+    inserted = " ".join(short[:13] + ["new"] + short[13:27] + ["new"] + short[27:])
+    docs = [(1, f"{around} {' '.join(words[100:280])} {around}"), (2, f"{around} {inserted} {around}"), (3, f"{around} {' '.join(words[50:70])} {around}"),
+            (4, " ".join(words[150:])), (5, " ".join(short[12:])), (6, other), (7, f"{around} {' '.join(short[:9])} {around} {' '.join(short[9:18])}")]
+    items = spark.createDataFrame([(1, long), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.start, r.matched) for r in benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert found.keys() == {(1, 1), (2, 2), (4, 1), (5, 2)}
+    assert found[4, 1][0] == -150 and found[5, 2] == (-12, 28) and found[2, 2][1] == 40 and found[1, 1][0] == 200 and found[1, 1][1] >= 180
+
+
 @pytest.mark.parametrize(
     "text, kind, found",  # made-up identifiers
     [("write to jo.b@mail.example now", "email", "jo.b@mail.example"), ("é write to jo (at) mail dot example", "email", "jo (at) mail dot example"),
