@@ -13,14 +13,22 @@ from flightstats.llm.personal_data import mask_personal_data
 from flightstats.llm.tasks import stored
 
 
-def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language can be told; those without text or without a letter go. If no document is labelled,
-    there is nothing to tell languages by, and all others stay."""
+#: Languages to keep, as `lang` names them; None keeps every language that the labelled documents name.
+LANGUAGES: tuple[str, ...] | None = None
+#: Benchmark items of which a document holds fewer words than this are common speech and no reason to drop it.
+LEAST_WORDS = 8
+
+
+def known_language(spark: SparkSession, docs: DataFrame, tables: str, languages: tuple[str, ...] | None = LANGUAGES) -> DataFrame:
+    """Documents that the network finds to be in one of `languages`, whatever their label says; a missing `lang` is
+    filled in. Those without text or without a letter go. If no document is labelled, there is nothing to tell
+    languages by, and all others stay."""
     net = fit(docs)
     if net is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = identify(docs, net)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    wanted = F.col("lang_pred") != UNKNOWN if languages is None else F.col("lang_pred").isin(*languages)
+    return found.filter(wanted).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -35,8 +43,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    held = stored(benchmark_overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct(), "held")
+    """Documents that hold no benchmark item and no passage of one, of at least `LEAST_WORDS` words."""
+    overlaps = benchmark_overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    held = stored(overlaps.filter(F.col("matched") >= LEAST_WORDS).select("doc_id").distinct(), "held")
     return docs.join(held, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -98,6 +98,27 @@ def test_unlabelled_documents_stay(docs, n, spark, scratch):
     assert sorted(r.doc_id or 0 for r in found.collect()) == ([0, 5, 6, 7, 8, 8] + [100 + k for k in range(20)] + [200 + k for k in range(20)] if n else [])
 
 
+def test_the_network_chooses_the_languages(spark, scratch):
+    draw = random.Random(4)
+    syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["ßen", "sch", "ung", "ver"]}
+    text = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(30))
+    rows = [(i, text(lang), lang, "s", 1) for i, lang in enumerate(["xx", "yy"] * 40)]
+    # One wrong label, two missing ones, and a text without a letter.
+    rows += [(100, text("yy"), "xx", "s", 1), (101, text("xx"), None, "s", 1), (102, text("yy"), None, "s", 1), (103, "12 !", "xx", "s", 1)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, scratch, languages=("xx",)).collect()}
+    assert kept == {i: "xx" for i in range(0, 80, 2)} | {101: "xx"}
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, scratch).collect()}
+    assert len(kept) == 83 and (kept[100], kept[101], kept[102]) == ("xx", "xx", "yy")
+
+
+def test_tiny_benchmark_items_do_not_empty_the_corpus(spark, scratch):
+    item = _prose(5, 40)
+    spark.createDataFrame([(1, "river1"), (2, "the"), (3, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "river1 the bank", "en", "x", 1), (2, f"the {item}", "en", "x", 1), (3, "the", "en", "x", 1)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.without_benchmarks(spark, docs, scratch).collect()) == [1, 3]
+
+
 def test_pipeline(docs, n, spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, _prose(10, 60)), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
