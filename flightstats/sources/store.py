@@ -95,21 +95,51 @@ def finish_loads(spark: SparkSession, store_path: str) -> None:
         note(spark, store_path, LOADS, load["job"], None, [], True)
 
 
-def load_delivery_folder(spark: SparkSession, src: str, store_path: str) -> None:
-    """Replace the store with every ``*.csv`` delivery file in ``src``; a rerun gives the same table.
+def delivery_headers(spark: SparkSession, src: str) -> DataFrame:
+    """The first line of every ``*.csv`` file in ``src``, as landing lines with the file's ``path`` beside them.
 
-    Headers are checked against the 27 columns (a file with reordered columns
-    fails the load instead of being stored under the wrong names).  Each row
-    keeps the name of its file and the file's modification time as its landing
-    time.
+    Only the start of each file is read, one short line per delivery file.
     """
-    raw = read_flights(spark, f"{src.rstrip('/')}/*.csv", check_header=True)
-    rows = raw.select(
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{src.rstrip('/')}/*.csv")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        try:
+            rows.append((path.toString(), path.getName(), 1, reader.readLine() or "", status.getModificationTime()))
+        finally:
+            reader.close()
+    headers = spark.createDataFrame(rows, "path string, source_file string, line_no int, line string, modified long")
+    return headers.withColumn("landed_at", F.timestamp_millis("modified")).drop("modified")
+
+
+def load_delivery_folder(spark: SparkSession, src: str, store_path: str, rejected_path: str | None = None) -> DataFrame:
+    """Replace the store with the ``*.csv`` delivery files in ``src``; a rerun gives the same table.
+
+    Headers are checked by the rules of the landing zone, so one that ends with a
+    comma is fine.  A file with other columns, or with reordered ones, is set
+    aside: none of its rows are loaded, and the returned table (also written to
+    ``rejected_path`` when given) tells what is wrong with its header.  If no file
+    can be loaded, the store stays as it is and a ``ValueError`` is raised.  Each row
+    keeps the name of its file and the file's modification time as its landing time.
+    """
+    headers = delivery_headers(spark, src)
+    checks = header_check(headers)
+    rejected = checks.filter(~F.col("accepted")).drop("landed_at")
+    if rejected_path:
+        rejected.write.mode("overwrite").parquet(rejected_path)
+    paths = [row.path for row in headers.join(checks.filter("accepted"), "source_file", "left_semi").select("path").collect()]
+    if not paths:
+        raise ValueError(f"no delivery file with the expected header in {src}")
+    rows = read_flights(spark, paths).select(
         "*",
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
     write_store(rows, store_path)
+    return rejected
 
 
 def replace_partitions(

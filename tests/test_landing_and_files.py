@@ -235,10 +235,21 @@ def test_report_jobs_write_one_ordered_csv(spark, scratch, small_tables):
     assert got2 == [tuple(r) for r in carrier_ranking(flights, min_flights=100).collect()]
 
 
-def test_load_delivery_folder_refuses_reordered_header(spark, scratch):
-    folder = os.path.join(scratch, "landing")
+def test_load_delivery_folder_sets_other_headers_aside(spark, scratch):
+    folder, path, rejected = (os.path.join(scratch, name) for name in ("landing", "store", "rejected"))
     os.makedirs(folder)
     swapped = HEADER.replace("DEP_DELAY", "TMP").replace("ARR_DELAY", "DEP_DELAY").replace("TMP", "ARR_DELAY")
-    _write_csv(os.path.join(folder, "202503_T_ONTIME_REPORTING.csv"), swapped, [_record(month=3)])
-    with pytest.raises(Exception):
-        store.load_delivery_folder(spark, folder, os.path.join(scratch, "store"))
+    _write_csv(os.path.join(folder, "202503_reordered.csv"), swapped, [_record(month=3)])
+    _write_csv(os.path.join(folder, "202506_empty.csv"), "", [])
+    with pytest.raises(ValueError):
+        store.load_delivery_folder(spark, folder, path)
+    assert not os.path.exists(path)
+    _write_csv(os.path.join(folder, "202504_comma.csv"), HEADER + ",", [_record(month=4, extra=",")])
+    _write_csv(os.path.join(folder, "202505_plain.csv"), HEADER, [_record(month=5)])
+    found = store.load_delivery_folder(spark, folder, path, rejected)
+    assert {(r.source_file, r.first_mismatch) for r in found.collect()} == {("202503_reordered.csv", "DEP_DELAY"), ("202506_empty.csv", "YEAR")}
+    assert_same_rows(spark.read.parquet(rejected).collect(), found.collect())
+    loaded = store.read_store(spark, path)
+    assert sorted((r.MONTH, r.source_file) for r in loaded.collect()) == [(4, "202504_comma.csv"), (5, "202505_plain.csv")]
+    # Both spellings of a line give the same values.
+    assert len({tuple(r) for r in loaded.drop("MONTH", "source_file", "landed_at").collect()}) == 1
