@@ -28,10 +28,11 @@ from flightstats.llm.tasks import PIECE_BYTES, map_slices, slices, stored
 from flightstats.llm.tokens import hashed_words, mixed
 
 PRIOR = 50.0
-SHARD_TOKENS = 3_000_000
+#: A shard's trie and scores take some 60 bytes a token at once.
+SHARD_TOKENS = 1_000_000
 #: A task works through up to `TASK_SHARDS` shards and adds up what they say of a document, for `HELD_DOCUMENTS` at a
 #: time. There are `LEAST_TASKS` of them at least, so the rows they pass on grow with the documents.
-TASK_SHARDS, LEAST_TASKS, HELD_DOCUMENTS = 16, 12, 2_000_000
+TASK_SHARDS, LEAST_TASKS, HELD_DOCUMENTS = 16, 12, 1_000_000
 START, END = np.uint64(1), np.uint64(2)
 #: Words with this share of the training text are spread over shards; there can be 10,000 of them at most.
 FREQUENT = 1e-4
@@ -163,11 +164,12 @@ def _scored(corpus: Corpus, prior: float):
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         join = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in rows[name]])
-        names, word = np.unique(np.repeat(join("words", np.uint64), join("numbers", np.uint32)), return_inverse=True)
+        names, index = np.unique(join("words", np.uint64), return_inverse=True)
+        word = np.repeat(index.astype(np.uint32), join("numbers", np.uint32))
         before, ids, training = join("before", np.uint32), join("ids", np.int64), join("training", bool)
         starts = np.concatenate(([0], np.cumsum([len(x) // 8 for x in rows["ids"]])))
         owner = np.concatenate([
-            np.frombuffer(places, np.uint32 if len(texts) // 8 > 65535 else np.uint16) + start
+            np.frombuffer(places, np.uint32 if len(texts) // 8 > 65535 else np.uint16) + np.uint32(start)
             for places, texts, start in zip(rows["places"], rows["ids"], starts)
         ])
         learn = training[owner]

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -183,6 +184,21 @@ def test_training_words_are_counted_exactly(spark):
     assert (corpus.tokens, corpus.documents, corpus.words) == (5 * 61, 5, len(set(" ".join(texts[:5]).split())) + 1)
 
 
+def test_scoring_a_full_shard_takes_little_memory():
+    n, draw = ngrams.SHARD_TOKENS, np.random.default_rng(8)
+    words = np.unique(draw.integers(3, 2**60, 20_000).astype(np.uint64))
+    numbers = np.full(len(words), n // len(words), np.uint32)
+    before, places = draw.integers(0, 2**31, numbers.sum()).astype(np.uint32), draw.integers(0, 4000, numbers.sum()).astype(np.uint16)
+    columns = [words, numbers, before, places, np.arange(4000), np.ones(4000, bool)]
+    shard = pd.DataFrame([[0, *[c.tobytes() for c in columns]]], columns=ngrams._PIECE)
+    corpus = ngrams.Corpus(n, 4000, len(words), 12, np.empty(0, np.uint64), np.empty(0, np.int64))
+    tracemalloc.start()
+    found = ngrams._scored(corpus, ngrams.PRIOR)(shard)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.n_tokens.sum() == numbers.sum() and peak < 150e6, peak
+
+
 def test_trie_finds_exactly_its_pairs():
     draw = np.random.default_rng(4)
     keys = np.unique((draw.integers(0, 50, 500).astype(np.uint64) << np.uint64(32)) | draw.integers(0, 99, 500).astype(np.uint64))
