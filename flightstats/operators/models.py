@@ -86,16 +86,26 @@ def classifier_pipeline(reg_param: float = 0.001, max_iter: int = 40) -> Pipelin
     )
 
 
+def stored_examples(train: DataFrame) -> DataFrame:
+    """The columns that a classifier learns from, stored as they are and read back.
+
+    Spark cuts files by size.  Repeated codes compress to almost nothing, which would give one task many
+    millions of rows to unpack; without compression the parts hold about as many rows as they take memory.
+    """
+    path = scratch_path(train.sparkSession, "features")
+    rows = train.select(*CATEGORICAL, *NUMERIC, "label")
+    rows.write.options(**{"compression": "none", "parquet.enable.dictionary": "false"}).parquet(path)
+    return train.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fit_classifier(train: DataFrame, reg_param: float = 0.001, max_iter: int = 40) -> PipelineModel:
     """Fit the feature pipeline and a logistic regression on ``label``.
 
     The features are stored first and the fitted pipeline is saved and loaded again: training tasks only scan
     a plain table, and the model carries no reference to the training job.
     """
-    spark = train.sparkSession
-    features, fitted = scratch_path(spark, "features"), scratch_path(spark, "classifier")
-    train.write.parquet(features)
-    model = classifier_pipeline(reg_param, max_iter).fit(spark.read.schema(train.schema).parquet(features))
+    fitted = scratch_path(train.sparkSession, "classifier")
+    model = classifier_pipeline(reg_param, max_iter).fit(stored_examples(train))
     model.write().save(fitted)
     return PipelineModel.load(fitted)
 

@@ -121,3 +121,15 @@ def test_late_arrival_predictions_of_the_newest_month(spark, data_dir):
     ).first()
     assert found["n"] == flights.filter(place == newest).count()
     assert found["error"] <= found["plain"]
+
+
+def test_repeated_codes_do_not_squeeze_examples_into_one_task(spark):
+    codes = [F.lit("12345").alias(c) for c in models.CATEGORICAL]
+    rows = spark.range(20_000, numPartitions=1).select(*codes, *[F.lit(1.5).alias(c) for c in models.NUMERIC], F.lit(0.0).alias("label"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        stored = models.stored_examples(rows)
+        assert stored.count() == 20_000 and stored.rdd.getNumPartitions() >= 8
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
