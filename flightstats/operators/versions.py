@@ -20,6 +20,15 @@ from flightstats.functions import count_where
 from flightstats.schema import NATURAL_KEY, STORED_COLUMNS
 
 
+def by_day(df: DataFrame) -> DataFrame:
+    """Rows dealt by flight date, before wide tables are compared whole.
+
+    The date is part of the natural key and of the row, so collapsing copies and comparing versions then move
+    no rows again.  A task holds some days' flights and drops their copies as it reads them.
+    """
+    return df.repartition("YEAR", "MONTH", "DAY_OF_MONTH")
+
+
 def latest_flight_versions(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Keep, per natural key, the rows with the greatest ``landed_at``; exact repeats collapse.
 

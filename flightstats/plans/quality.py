@@ -10,7 +10,7 @@ from flightstats.plans.sqltext import valid_date
 from flightstats.schema import CAUSE_COLUMNS, DELIVERY_COLUMNS, STORED_COLUMNS
 from flightstats.sources.files import read_table
 from flightstats.sources.scratch import scratch_path
-from flightstats.sources.store import by_month, read_store
+from flightstats.sources.store import read_store
 
 _ALL = ", ".join(STORED_COLUMNS)
 _KEY = "YEAR, MONTH, DAY_OF_MONTH, OP_UNIQUE_CARRIER, OP_CARRIER_FL_NUM, ORIGIN_AIRPORT_ID"
@@ -200,8 +200,11 @@ def carrier_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_latest_versions(flights: DataFrame, out_path: str) -> None:
-    """Write the current-version table (latest delivered version of each flight), partitioned like the store."""
-    by_month(versions.latest_flight_versions(flights)).write.mode("overwrite").partitionBy("YEAR", "MONTH").parquet(out_path)
+    """Write the current-version table (latest delivered version of each flight), partitioned like the store.
+
+    The versions come dealt by flight date, so there are no more files than dates.
+    """
+    versions.latest_flight_versions(versions.by_day(flights)).write.mode("overwrite").partitionBy("YEAR", "MONTH").parquet(out_path)
 
 
 def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ def test_latest_versions_collapse_copies_before_keying(spark, small_tables):
     assert "HashAggregate" in plan[window_at:]
 
 
+def test_rows_dealt_by_day_move_once(spark, small_tables):
+    flights = read_table(spark, small_tables, "flights")
+    for df in (versions.latest_flight_versions(versions.by_day(flights)),):
+        assert _final_plan(df).count("Exchange") == 1
+
+
 def _final_plan(df) -> str:
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
