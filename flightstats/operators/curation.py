@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightstats.functions import flight_date
 from flightstats.functions.columns import trim_code
-from flightstats.operators.versions import latest_flight_versions
+from flightstats.operators.versions import by_day, latest_flight_versions
 from flightstats.schema import STORED_COLUMNS
 
 
@@ -40,7 +40,7 @@ def checked_flights(flights: DataFrame, carriers: DataFrame, airports: DataFrame
 def curated_flights(checked: DataFrame) -> DataFrame:
     """The latest version of every usable flight; rows that are equal after cleaning collapse."""
     extra = ["flight_date", "carrier_name", "origin_code", "dest_code"]
-    return latest_flight_versions(checked.filter(F.size("reasons") == 0), extra)
+    return latest_flight_versions(by_day(checked.filter(F.size("reasons") == 0)), extra)
 
 
 def quarantined_flights(checked: DataFrame) -> DataFrame:
