@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from flightstats.functions import clock_minutes, count_where, flight_date, is_cancelled, is_completed, rounded_percent, utc_midnight
 from flightstats.functions.columns import trim_code
-from flightstats.operators.versions import latest_flight_versions
+from flightstats.operators.versions import by_day, latest_flight_versions
 from flightstats.schema import NATURAL_KEY, STORED_COLUMNS
+from flightstats.sources.scratch import scratch_path
 
 ROUTE = ["ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"]
 
@@ -106,10 +107,14 @@ def missed_connections(df: DataFrame, shortest: int = 45, longest: int = 180, wa
 
     A connection leaves ``shortest`` to ``longest`` minutes after the scheduled arrival and does not lead
     back; it needs ``walk`` minutes in fact.  Flights are joined by carrier, airport and a slot of time as
-    long as that span, so one task holds a few hours of an airport, never all of it.
+    long as that span, so one task holds a few hours of an airport, never all of it.  Their latest versions are
+    stored first, in the columns needed, as they are read both as arrivals and as departures.
     """
     known = df.dropna(subset=NATURAL_KEY).withColumn("day", F.unix_date(flight_date())).filter(F.col("day").isNotNull())
-    current = latest_flight_versions(known).dropna(subset=["DEST_AIRPORT_ID", "CRS_DEP_TIME", "CRS_ARR_TIME"])
+    timed = latest_flight_versions(by_day(known)).dropna(subset=["DEST_AIRPORT_ID", "CRS_DEP_TIME", "CRS_ARR_TIME"])
+    path = scratch_path(df.sparkSession, "timed-flights")
+    timed.select(*NATURAL_KEY, "DEST_AIRPORT_ID", "CRS_DEP_TIME", "CRS_ARR_TIME", "DEP_DELAY", "ARR_DELAY", "CANCELLED", "DIVERTED").write.parquet(path)
+    current = df.sparkSession.read.parquet(path)
     midnight = F.unix_date(flight_date()).cast("long") * 1440
     next_day = F.when(F.col("CRS_ARR_TIME") < F.col("CRS_DEP_TIME"), 1440).otherwise(0)
     width = longest - shortest + 1
