@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flightstats.functions import count_where, is_operated, round_half_up, rounded_percent
 from flightstats.operators.prepare import DEFAULT_CARRIERS, for_carriers
+from flightstats.operators.versions import by_day
 from flightstats.schema import NATURAL_KEY, STORED_COLUMNS
 
 
@@ -23,7 +24,7 @@ def flight_history(flights: DataFrame) -> DataFrame:
     Versions of a flight that land together are valid together; a NULL in the flight's key matches NULL.
     """
     later = Window.partitionBy(*NATURAL_KEY).orderBy(F.unix_micros("landed_at")).rangeBetween(1, Window.unboundedFollowing)
-    versions = flights.select(*STORED_COLUMNS).distinct()
+    versions = by_day(flights.select(*STORED_COLUMNS)).distinct()
     return versions.withColumns({"valid_from": F.col("landed_at"), "valid_to": F.min("landed_at").over(later)})
 
 

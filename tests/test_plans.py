@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from flightstats.operators import versions
+from flightstats.operators import history, versions
 from flightstats.plans import ranking, reports
 from flightstats.sources.files import read_table
 
@@ -42,7 +42,7 @@ def test_latest_versions_collapse_copies_before_keying(spark, small_tables):
 
 def test_rows_dealt_by_day_move_once(spark, small_tables):
     flights = read_table(spark, small_tables, "flights")
-    for df in (versions.latest_flight_versions(versions.by_day(flights)),):
+    for df in (versions.latest_flight_versions(versions.by_day(flights)), history.flight_history(flights)):
         assert _final_plan(df).count("Exchange") == 1
 
 
