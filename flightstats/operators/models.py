@@ -12,7 +12,8 @@ data are scored by a model fitted on the earlier days.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ from flightstats.sources.scratch import scratch_path
 
 CATEGORICAL = ["carrier", "origin", "dest", "month_s", "weekday_s", "dep_hour_s", "origin_state"]
 NUMERIC = ["distance_k", "origin_lat", "origin_lon"]
+# Examples that one training task reads, some 70 MB once their features are assembled.
+TASK_EXAMPLES = 500_000
 
 
 def flight_features(df: DataFrame, airports: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -91,13 +94,30 @@ def stored_examples(train: DataFrame) -> DataFrame:
 
     Spark cuts files by size.  Repeated codes compress to almost nothing, which would give one task many
     millions of rows to unpack; without compression the parts hold about as many rows as they take memory.
+    A part ends where a row group does, so these are small.
     """
     path = scratch_path(train.sparkSession, "features")
     rows = train.select(*CATEGORICAL, *NUMERIC, "label")
-    rows.write.options(**{"compression": "none", "parquet.enable.dictionary": "false"}).parquet(path)
+    rows.write.options(**{"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(8 << 20)}).parquet(path)
     return train.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def small_tasks(examples: DataFrame) -> Iterator[None]:
+    """While this holds, tasks that scan ``examples`` get about ``TASK_EXAMPLES`` rows at most, however many there are."""
+    spark, setting = examples.sparkSession, "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    least = max(int(before or 0), spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, max(least, -(-examples.count() // TASK_EXAMPLES)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def fit_classifier(train: DataFrame, reg_param: float = 0.001, max_iter: int = 40) -> PipelineModel:
     """Fit the feature pipeline and a logistic regression on ``label``.
 
@@ -105,7 +125,9 @@ def fit_classifier(train: DataFrame, reg_param: float = 0.001, max_iter: int = 4
     a plain table, and the model carries no reference to the training job.
     """
     fitted = scratch_path(train.sparkSession, "classifier")
-    model = classifier_pipeline(reg_param, max_iter).fit(stored_examples(train))
+    examples = stored_examples(train)
+    with small_tasks(examples):
+        model = classifier_pipeline(reg_param, max_iter).fit(examples)
     model.write().save(fitted)
     return PipelineModel.load(fitted)
 

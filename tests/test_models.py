@@ -133,3 +133,13 @@ def test_repeated_codes_do_not_squeeze_examples_into_one_task(spark):
         assert stored.count() == 20_000 and stored.rdd.getNumPartitions() >= 8
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_training_tasks_read_few_examples_each(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_EXAMPLES", 100_000)
+    codes = [F.lit("12345").alias(c) for c in models.CATEGORICAL]
+    rows = spark.range(400_000, numPartitions=1).select(*codes, *[F.lit(1.5).alias(c) for c in models.NUMERIC], F.lit(0.0).alias("label"))
+    stored = models.stored_examples(rows)
+    with models.small_tasks(stored):
+        read = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(read) == 400_000 and max(read) <= 200_000
