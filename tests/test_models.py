@@ -143,3 +143,15 @@ def test_training_tasks_read_few_examples_each(spark, monkeypatch):
     with models.small_tasks(stored):
         read = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(read) == 400_000 and max(read) <= 200_000
+
+
+def test_training_leaves_the_session_settings_as_they_were(spark, small_tables):
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, "3")
+    try:
+        plans.late_arrival_classifier(spark, small_tables)
+        assert spark.conf.get(setting) == "3"
+    finally:
+        spark.conf.unset(setting)
+    plans.late_arrival_classifier(spark, small_tables)
+    assert spark.conf.get(setting, None) is None
