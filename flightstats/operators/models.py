@@ -17,7 +17,6 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -36,7 +35,7 @@ from flightstats.sources.scratch import scratch_path
 
 CATEGORICAL = ["carrier", "origin", "dest", "month_s", "weekday_s", "dep_hour_s", "origin_state"]
 NUMERIC = ["distance_k", "origin_lat", "origin_lon"]
-# Examples that one training task reads, some 70 MB once their features are assembled.
+# Examples that one task reads to train or to evaluate, some 70 MB once their features are assembled.
 TASK_EXAMPLES = 500_000
 
 
@@ -89,17 +88,21 @@ def classifier_pipeline(reg_param: float = 0.001, max_iter: int = 40) -> Pipelin
     )
 
 
-def stored_examples(train: DataFrame) -> DataFrame:
-    """The columns that a classifier learns from, stored as they are and read back.
+def stored_rows(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` stored as they are and read back.
 
     Spark cuts files by size.  Repeated codes compress to almost nothing, which would give one task many
     millions of rows to unpack; without compression the parts hold about as many rows as they take memory.
     A part ends where a row group does, so these are small.
     """
-    path = scratch_path(train.sparkSession, "features")
-    rows = train.select(*CATEGORICAL, *NUMERIC, "label")
+    path = scratch_path(rows.sparkSession, label)
     rows.write.options(**{"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(8 << 20)}).parquet(path)
-    return train.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_examples(train: DataFrame) -> DataFrame:
+    """The columns that a classifier learns from, stored and read back."""
+    return stored_rows(train.select(*CATEGORICAL, *NUMERIC, "label"), "features")
 
 
 @contextmanager
@@ -140,11 +143,16 @@ def time_split(rows: DataFrame, holdout_days: int = 90) -> tuple[DataFrame, Data
 
 
 def evaluate_classifier(model: PipelineModel, test: DataFrame) -> dict[str, float]:
-    """Held-out area under the ROC and PR curves, accuracy at 0.5, base rate and size."""
-    scored = model.transform(test).select(
-        "label", "rawPrediction", "prediction", vector_to_array("probability")[1].alias("p")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    """Held-out area under the ROC and PR curves, accuracy at 0.5, base rate and size.
+
+    The scores are stored first.  Flights lie in order of date, so the held-out days fill a few parts of the
+    table; each measure would read all scores of such a part in one task.
+    """
+    scores = model.transform(test).select(
+        "label", vector_to_array("rawPrediction")[1].alias("rawPrediction"), "prediction", vector_to_array("probability")[1].alias("p")
+    )
+    scored = stored_rows(scores, "scores")
+    with small_tasks(scored):
         roc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
         pr = BinaryClassificationEvaluator(metricName="areaUnderPR").evaluate(scored)
         stats = scored.agg(
@@ -153,8 +161,6 @@ def evaluate_classifier(model: PipelineModel, test: DataFrame) -> dict[str, floa
             F.avg("p").alias("mean_probability"),
             F.count(F.lit(1)).alias("rows"),
         ).first()
-    finally:
-        scored.unpersist()
     return {
         "auc_roc": roc,
         "auc_pr": pr,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.sql import functions as F
 
 from flightstats.operators import models
@@ -145,6 +146,22 @@ def test_training_tasks_read_few_examples_each(spark, monkeypatch):
     assert sum(read) == 400_000 and max(read) <= 200_000
 
 
+def test_evaluation_tasks_read_few_scores_each(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_EXAMPLES", 250_000)
+    read = []
+
+    def evaluate(self, scored, *args):
+        read.append([r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()])
+        return Evaluator.evaluate(self, scored, *args)
+
+    monkeypatch.setattr(BinaryClassificationEvaluator, "evaluate", evaluate)
+    codes = [F.lit("12345").alias(c) for c in models.CATEGORICAL]
+    rows = spark.range(1_000_000, numPartitions=1).select(*codes, *[F.lit(1.5).alias(c) for c in models.NUMERIC], (F.col("id") % 4 == 0).cast("double").alias("label"))
+    found = models.evaluate_classifier(models.fit_classifier(rows.limit(1000)), rows)
+    assert (found["test_rows"], found["base_rate"], found["accuracy"], found["auc_roc"]) == (1_000_000, 0.25, 0.75, 0.5)
+    assert len(read) == 2 and all(sum(r) == 1_000_000 and max(r) <= 600_000 for r in read)
+
+
 def test_training_leaves_the_session_settings_as_they_were(spark, small_tables):
     setting = "spark.sql.files.minPartitionNum"
     spark.conf.set(setting, "3")
